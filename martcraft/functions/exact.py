@@ -62,16 +62,18 @@ def pct_text(num: Column, den: Column) -> Column:
     return F.concat(round_div(num * F.lit(100), den, 2).cast("string"), F.lit("%"))
 
 
-def rescale_score(score: Column, config: MartConfig = DEFAULT_CONFIG) -> Column:
+def rescale_score(score: Column, config: MartConfig = DEFAULT_CONFIG, integral: bool = True) -> Column:
     """Brings ten-point scores back to the five-point scale.
 
-    A score above ``max_score`` is divided by ``score_divisor`` with the
-    fraction dropped (45 gives 4, 7 gives 0); other scores stay as they are.
+    A score above ``max_score`` is divided by ``score_divisor``.  Integral
+    scores drop the fraction (45 gives 4, 7 gives 0), as integer division does;
+    fractional scores keep it (35.0 gives 3.5).  Other scores stay as they are.
     """
-    return F.when(
-        score > config.max_score,
-        integral_div(score, F.lit(config.score_divisor)).cast("int"),
-    ).otherwise(score)
+    if integral:
+        scaled = integral_div(score, F.lit(config.score_divisor)).cast("int")
+    else:
+        scaled = score / F.lit(config.score_divisor)
+    return F.when(score > config.max_score, scaled).otherwise(score)
 
 
 def rating_units(score_sum: Column, score_count: Column) -> Column:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
 from martcraft.functions import rescale_score
@@ -88,7 +89,8 @@ def order_rating_parts(reviews: DataFrame, config: MartConfig = DEFAULT_CONFIG)
 
     Keeping the mean as a fraction lets later means of means round exactly.
     """
-    score = rescale_score(F.col("review_score"), config)
+    integral = isinstance(reviews.schema["review_score"].dataType, T.IntegralType)
+    score = rescale_score(F.col("review_score"), config, integral)
     return reviews.groupBy("order_id").agg(
         F.sum(score).alias("score_sum"),
         F.count(score).alias("score_count"),
@@ -97,7 +99,7 @@ def order_rating_parts(reviews: DataFrame, config: MartConfig = DEFAULT_CONFIG)
 
 def rating_value(score_sum: str = "score_sum", score_count: str = "score_count"):
     """Mean rescaled score of an order as a double; NULL without a score."""
-    return F.when(F.col(score_count) > 0, F.col(score_sum) / F.col(score_count))
+    return F.when(F.col(score_count) > 0, (F.col(score_sum) / F.col(score_count)).cast("double"))
 
 
 def order_ratings(tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -80,11 +80,11 @@ class TableStore:
 def default_store_root(spark: SparkSession, inputs: str) -> str:
     """Store folder for jobs over the raw tables at ``inputs``.
 
-    Uses ``martcraft.store.root`` when the session sets it, else a folder in the
+    Uses ``spark.martcraft.store.root`` when the session sets it, else a folder in the
     session's warehouse, which clusters place on shared storage.  Inputs at
     different paths get different folders, so their tables never mix.
     """
-    base = spark.conf.get("martcraft.store.root", None)
+    base = spark.conf.get("spark.martcraft.store.root", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/martcraft"
     tag = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:12]
