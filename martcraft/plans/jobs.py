@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.config import DEFAULT_CONFIG
-from martcraft.operators import features, orders, quality, reports
+from martcraft.operators import approx, features, orders, quality, reports
 from martcraft.plans import pipeline
 from martcraft.sources.raw import input_schema_check, load_raw_tables
 
@@ -186,6 +186,32 @@ def mart_invariant_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.mart_invariants(features.user_features(tables), orders.scoped_orders(tables))
 
 
+# Approximate counts and quantiles.
+
+def approx_region_user_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_region_user_counts(_mart(spark, root))
+
+
+def approx_segment_user_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_segment_user_counts(_mart(spark, root))
+
+
+def approx_cohort_new_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_cohort_new_users(_mart(spark, root))
+
+
+def approx_region_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_region_order_counts(_tables(spark, root))
+
+
+def order_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.order_cost_quantiles(_tables(spark, root))
+
+
+def approx_order_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_cost_quantiles(_tables(spark, root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "DEFAULT_CONFIG", "features", "orders", "quality", "reports",
-    "pipeline", "input_schema_check", "load_raw_tables", "annotations"}]
+    "pipeline", "approx", "input_schema_check", "load_raw_tables", "annotations"}]
