@@ -45,17 +45,19 @@ from martcraft.sources.raw import RawTables
 ORDER_LEVEL_KEY = ("user_id", "region", "order_id")
 
 
-def order_level(facts: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def order_level(facts: DataFrame, config: MartConfig = DEFAULT_CONFIG,
+                extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Rolls scoped fact rows up to one row per ``(user_id, region, order_id)``.
 
     ``facts`` carries the scoped columns plus ``order_total_cost``,
-    ``score_sum``, ``score_count`` and the three payment flags.
+    ``score_sum``, ``score_count`` and the three payment flags.  ``extra_keys``
+    (a snapshot month, say) lead the grouping.
     """
     status = F.col("order_status")
     delivered_cost = F.when(status == config.delivered_status, F.col("order_total_cost")).otherwise(F.lit(0))
     rated = F.col("score_count") > 0
     units = F.when(rated, rating_units(F.col("score_sum"), F.col("score_count")))
-    return facts.groupBy(*ORDER_LEVEL_KEY).agg(
+    return facts.groupBy(*extra_keys, *ORDER_LEVEL_KEY).agg(
         F.min("order_purchase_ts").alias("first_ts"),
         F.max("order_purchase_ts").alias("last_ts"),
         F.sum(delivered_cost).alias("cost"),
@@ -69,14 +71,14 @@ def order_level(facts: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> DataFr
     )
 
 
-def roll_up(orders: DataFrame) -> DataFrame:
+def roll_up(orders: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Rolls order-level rows up to ``(user_id, region)``, unrounded.
 
     Besides the mart's counts it keeps ``rating_units`` and ``rated_rows``, the
     exact numerator and denominator of the mean rating.
     """
     has_id = F.col("order_id").isNotNull()
-    return orders.groupBy("user_id", "region").agg(
+    return orders.groupBy(*extra_keys, "user_id", "region").agg(
         F.min("first_ts").alias("first_order_ts"),
         F.max("last_ts").alias("last_order_ts"),
         F.count("order_id").alias("total_orders"),
@@ -97,13 +99,14 @@ def _lifetime() -> F.Column:
     return (F.col("last_order_ts") - F.col("first_order_ts")).alias("lifetime")
 
 
-def finalize(stats: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Derives the mart's 17 columns: exact ratios, rounding and defaults."""
+def finalize(stats: DataFrame, config: MartConfig = DEFAULT_CONFIG,
+             extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Derives the mart's 17 columns (after ``extra_keys``): exact ratios, rounding and defaults."""
     total = F.col("total_orders")
     rating = round_div(F.col("rating_units"), F.col("rated_rows") * F.lit(RATING_UNITS), 2)
     money = "decimal(18,2)"
     return stats.select(
-        "user_id", "region", "first_order_ts", "last_order_ts", _lifetime(), "total_orders",
+        *extra_keys, "user_id", "region", "first_order_ts", "last_order_ts", _lifetime(), "total_orders",
         F.coalesce(rating, F.lit(config.unrated_value).cast(money)).alias("avg_order_rating"),
         "num_orders_with_rating", "num_canceled_orders",
         round_div(F.col("num_canceled_orders"), total, 2).alias("canceled_orders_ratio"),

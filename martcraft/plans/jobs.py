@@ -212,6 +212,25 @@ def approx_order_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_order_cost_quantiles(_tables(spark, root))
 
 
+def monthly_mart_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    from martcraft.plans.snapshots import monthly_snapshots, store_snapshots
+    from martcraft.sources.store import store_for
+
+    return store_snapshots(store_for(spark, root), monthly_snapshots(_tables(spark, root)))
+
+
+def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the order feed quarter by quarter of load time into the stored mart."""
+    from martcraft import schemas
+    from martcraft.plans.incremental import IncrementalMart, merge_by_load_time
+    from martcraft.sources.raw import read_declared
+    from martcraft.sources.store import store_for
+
+    feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
+    merger = IncrementalMart(store_for(spark, root), _tables(spark, root))
+    return merge_by_load_time(merger, feed)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "DEFAULT_CONFIG", "features", "orders", "quality", "reports",
     "pipeline", "approx", "input_schema_check", "load_raw_tables", "annotations"}]
