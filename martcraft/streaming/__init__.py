@@ -1,0 +1,5 @@
+"""Structured Streaming jobs over the order feed."""
+
+from martcraft.streaming.mart_stream import STREAM_OUTPUTS, publish, run_mart_stream, start_mart_stream, stream_merger
+
+__all__ = ["STREAM_OUTPUTS", "publish", "run_mart_stream", "start_mart_stream", "stream_merger"]
