@@ -231,6 +231,58 @@ def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_by_load_time(merger, feed)
 
 
+# Models.
+
+def churn_model(spark: SparkSession, root: str) -> DataFrame:
+    """Trains and stores the churn model, then scores every mart row."""
+    from martcraft.operators.models import score_churn
+    from martcraft.plans.modeling import train_and_store_churn_model
+    from martcraft.sources.raw import load_churn_labels
+    from martcraft.sources.store import store_for
+
+    mart = _mart(spark, root)
+    model = train_and_store_churn_model(store_for(spark, root), mart, load_churn_labels(spark, root))
+    return score_churn(model, mart)
+
+
+def churn_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Scores the current mart with the stored churn model (trained first if none is stored)."""
+    from martcraft.operators.models import score_churn
+    from martcraft.plans.modeling import CHURN_MODEL, load_churn_model
+    from martcraft.sources.store import store_for
+
+    store = store_for(spark, root)
+    if not store.exists(CHURN_MODEL):
+        churn_model(spark, root)
+    return score_churn(load_churn_model(store), _mart(spark, root))
+
+
+def user_segmentation_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    from martcraft.plans.modeling import fit_and_store_segments
+    from martcraft.sources.store import store_for
+
+    return fit_and_store_segments(store_for(spark, root), _mart(spark, root))
+
+
+def user_segment_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Assigns mart rows to the stored segments (clustered first if none are stored)."""
+    from martcraft.operators.models import assign_segments
+    from martcraft.plans.modeling import CENTROIDS, load_segments
+    from martcraft.sources.store import store_for
+
+    store = store_for(spark, root)
+    if not store.exists(CENTROIDS):
+        user_segmentation_kmeans(spark, root)
+    centroids, scaling = load_segments(store)
+    return assign_segments(_mart(spark, root), centroids, scaling)
+
+
+def loyal_customer_detection(spark: SparkSession, root: str) -> DataFrame:
+    from martcraft.operators.models import loyal_customers
+
+    return loyal_customers(_mart(spark, root))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "DEFAULT_CONFIG", "features", "orders", "quality", "reports",
     "pipeline", "approx", "input_schema_check", "load_raw_tables", "annotations"}]
