@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
-from martcraft.operators.features import user_features, user_features_as_of
+from martcraft.operators.features import (
+    USER_FEATURES_AS_OF_SQL,
+    USER_FEATURES_SQL,
+    user_features,
+    user_features_as_of,
+)
 from martcraft.operators.quality import source_quality
 from martcraft.operators.reports import first_order_cohorts, region_stats, segment_report, top_customers
 from martcraft.schemas import MART_COLUMNS, MART_KEY
@@ -102,3 +107,23 @@ def mart_diff_since(tables: RawTables, cutoff: str = "2024-07-01 00:00:00",
                     config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """How the mart changed between its state at ``cutoff`` and now."""
     return mart_diff(user_features_as_of(tables, cutoff, config), user_features(tables, config))
+
+
+def mart_diff_sql(old_sql: str, new_sql: str) -> str:
+    """DuckDB SQL of ``mart_diff`` between two mart queries."""
+    values = [c for c in MART_COLUMNS if c not in MART_KEY]
+    diffs = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in values)
+    return f"""
+SELECT CASE WHEN n.present THEN n.user_id ELSE o.user_id END AS user_id,
+       CASE WHEN n.present THEN n.region ELSE o.region END AS region,
+       CASE WHEN o.present IS NULL THEN 'added' WHEN n.present IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o.present AND n.present THEN list_filter([{diffs}], lambda x: x IS NOT NULL)
+            ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM (SELECT *, true AS present FROM ({old_sql}) a) o
+FULL OUTER JOIN (SELECT *, true AS present FROM ({new_sql}) b) n
+  ON o.user_id IS NOT DISTINCT FROM n.user_id AND o.region IS NOT DISTINCT FROM n.region
+WHERE o.present IS NULL OR n.present IS NULL OR len(list_filter([{diffs}], lambda x: x IS NOT NULL)) > 0
+"""
+
+
+MART_DIFF_SQL = mart_diff_sql(USER_FEATURES_AS_OF_SQL, USER_FEATURES_SQL)

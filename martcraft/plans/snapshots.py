@@ -68,3 +68,20 @@ def store_snapshots(store: TableStore, snapshots: DataFrame) -> DataFrame:
     for row in written:
         store.commit(SNAPSHOT_TABLE, f"{path}/part_month={row.part_month}", part=row.part_month)
     return store.read(SNAPSHOT_TABLE)
+
+
+def monthly_snapshots_sql(first: date = date(2022, 1, 1), last: date = date(2024, 12, 1)) -> str:
+    """DuckDB SQL: the as-of mart at every month's cutoff, tagged with the month."""
+    from martcraft.operators.features import USER_FEATURES_SQL, orders_before_sql
+
+    parts = []
+    for i in range(month_count(first, last)):
+        y, m = first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1
+        ny, nm = y + m // 12, m % 12 + 1
+        as_of = USER_FEATURES_SQL.replace(
+            "FROM market_orders o", f"FROM {orders_before_sql(f'{ny:04d}-{nm:02d}-01 00:00:00')} o")
+        parts.append(f"SELECT DATE '{y:04d}-{m:02d}-01' AS snapshot_month, * FROM ({as_of}) s{i}")
+    return "\nUNION ALL\n".join(parts)
+
+
+MONTHLY_MART_SNAPSHOTS_SQL = monthly_snapshots_sql()
