@@ -31,6 +31,7 @@ from martcraft.functions import (
     whole_days,
 )
 from martcraft.operators.features import USER_FEATURES_ALL_REGIONS_SQL, USER_FEATURES_SQL
+from martcraft.operators.orders import SCOPED_ORDERS_SQL
 
 SEGMENT_COLUMNS = ("segment", "total_users", "avg_orders_per_user", "avg_order_cost_weighted")
 TOP_CUSTOMER_COLUMNS = ("user_id", "region", "total_orders", "avg_order_cost")
@@ -292,3 +293,51 @@ COHORTS_RATED_ONLY_SQL = cohorts_sql(USER_FEATURES_SQL, rated_only=True)
 COHORTS_ALL_YEARS_SQL = cohorts_sql(USER_FEATURES_SQL, all_years=True)
 COHORTS_BY_REGION_SQL = cohorts_sql(USER_FEATURES_SQL, by_region=True)
 ORDER_COUNT_HISTOGRAM_SQL = order_count_histogram_sql(USER_FEATURES_SQL)
+
+
+def cohort_retention(scoped: DataFrame) -> DataFrame:
+    """Share of person-region rows still ordering N months after their first order.
+
+    Each scoped order row gives its person, region and calendar month; a row's
+    cohort is its first such month.  For each cohort month and each number of
+    months since it, ``active_rows`` counts person-region pairs with a scoped
+    order in that month, ``cohort_rows`` the pairs of the cohort, and
+    ``retention`` their ratio to two places.  The per-pair window holds at most
+    one row per calendar month, however many orders the pair has.
+    """
+    months = (scoped.where(F.col("order_purchase_ts").isNotNull())
+              .select("user_id", "region", F.trunc("order_purchase_ts", "month").alias("month"))
+              .distinct())
+    first = F.min("month").over(Window.partitionBy("user_id", "region"))
+    active = (months.withColumn("cohort_month", first)
+              .withColumn("months_since_first", F.months_between("month", "cohort_month").cast("int"))
+              .groupBy("cohort_month", "months_since_first")
+              .agg(F.count(F.lit(1)).alias("active_rows")))
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_rows"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_rows", size)
+            .select("cohort_month", "months_since_first", "cohort_rows", "active_rows",
+                    round_div(F.col("active_rows"), F.col("cohort_rows"), 2).alias("retention"))
+            .orderBy("cohort_month", "months_since_first"))
+
+
+def cohort_retention_sql(scoped_sql: str) -> str:
+    return f"""
+WITH months AS (
+  SELECT DISTINCT user_id, region, CAST(date_trunc('month', order_purchase_ts) AS DATE) AS month
+  FROM ({scoped_sql}) s WHERE order_purchase_ts IS NOT NULL
+), tagged AS (
+  SELECT *, MIN(month) OVER (PARTITION BY user_id, region) AS cohort_month FROM months
+), active AS (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since_first,
+         COUNT(*) AS active_rows
+  FROM tagged GROUP BY 1, 2
+)
+SELECT cohort_month, months_since_first,
+  MAX(CASE WHEN months_since_first = 0 THEN active_rows END) OVER (PARTITION BY cohort_month) AS cohort_rows,
+  active_rows,
+  {sql_round_div('active_rows', 'MAX(CASE WHEN months_since_first = 0 THEN active_rows END) OVER (PARTITION BY cohort_month)', 2)} AS retention
+FROM active ORDER BY cohort_month, months_since_first
+"""
+
+
+COHORT_RETENTION_SQL = cohort_retention_sql(SCOPED_ORDERS_SQL)
