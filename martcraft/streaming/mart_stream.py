@@ -9,14 +9,12 @@ finished one into a no-op, so no row is lost or counted twice.  There is no
 watermark: a row is merged however late it arrives, and a late earlier order
 moves its person's first order and cohort on the next recompute of that key.
 
-After every micro-batch the published outputs are recomputed from the stored
-state and written to the table store:
-
-* ``product_user_features``, by the merge itself;
-* ``region_order_ranking``, ``source_quality_report``: from all feed rows so far;
-* ``segment_report``, ``region_stats_report``, ``first_month_cohorts_report``,
-  ``top_customers_report``: from the current mart, which has one row per
-  person and region, not per order.
+After every micro-batch the merge stores a new version of
+``product_user_features``, and the four reports (``segment_report``,
+``region_stats_report``, ``first_month_cohorts_report``,
+``top_customers_report``) are recomputed from it; the mart has one row per
+person and region, not per order.  The region ranking and the source-quality
+counts have their own stateful streams (``state_streams``).
 """
 
 from __future__ import annotations
@@ -24,29 +22,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martcraft import schemas
 from martcraft.config import DEFAULT_CONFIG, MartConfig
-from martcraft.operators.orders import region_order_ranking
-from martcraft.operators.quality import source_quality
 from martcraft.plans.incremental import IncrementalMart
 from martcraft.plans.pipeline import reports_on
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
+from martcraft.streaming.state_streams import read_feed
 
-STREAM_OUTPUTS = (
-    "region_order_ranking", "source_quality_report", "segment_report",
-    "region_stats_report", "first_month_cohorts_report", "top_customers_report",
-)
+STREAM_OUTPUTS = ("segment_report", "region_stats_report", "first_month_cohorts_report", "top_customers_report")
 
 
 def publish(merger: IncrementalMart, config: MartConfig = DEFAULT_CONFIG) -> None:
-    """Recomputes and stores every streamed output from the merged state."""
-    store = merger.store
-    feed = merger.tables.with_orders(store.read(merger.feed_table))
-    store.write("region_order_ranking", region_order_ranking(feed, config))
-    store.write("source_quality_report", source_quality(feed, config))
+    """Recomputes and stores the four reports from the merged mart."""
     for name, report in reports_on(merger.current(), config).items():
-        store.write(name, report)
+        merger.store.write(name, report)
 
 
 def stream_merger(store: TableStore, tables: RawTables, config: MartConfig = DEFAULT_CONFIG,
@@ -63,9 +52,7 @@ def start_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, sto
     ``checkpoint`` must be on storage that survives the driver, as must the
     store.  ``name`` keeps the merge state of different streams apart.
     """
-    feed = (spark.readStream.schema(schemas.MARKET_ORDERS_LOADED)
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(feed_dir))
+    feed = read_feed(spark, feed_dir, max_files)
     merger = stream_merger(store, tables, config, name)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

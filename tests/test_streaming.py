@@ -8,7 +8,7 @@ from martcraft import schemas
 from martcraft.operators import features, orders, quality, reports
 from martcraft.plans.incremental import loaded_batches
 from martcraft.sources.raw import load_raw_tables, read_declared
-from martcraft.streaming import run_mart_stream
+from martcraft.streaming import await_query, run_mart_stream, start_quality_stream, start_region_ranking_stream
 
 
 def _rows(df):
@@ -31,10 +31,15 @@ def test_stream_restarts_and_ends_at_batch_results(spark, data_dir, store, tmp_p
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
     half = len(windows) // 2
     _land(feed, windows[:half], landing)
-    run_mart_stream(spark, landing, tables, store, checkpoint, max_files=2)
-    # The stream stops; more files arrive; it restarts from its checkpoint.
+    def run_all():
+        run_mart_stream(spark, landing, tables, store, checkpoint + "/mart", max_files=2)
+        await_query(start_region_ranking_stream(spark, landing, tables, store, checkpoint + "/ranking", max_files=1))
+        await_query(start_quality_stream(spark, landing, tables, store, checkpoint + "/quality", max_files=1))
+
+    run_all()
+    # The streams stop; more files arrive; they restart from their checkpoints.
     _land(feed, windows[half:], landing, first=half)
-    run_mart_stream(spark, landing, tables, store, checkpoint, max_files=2)
+    run_all()
 
     mart = features.user_features(tables)
     assert _rows(store.read("product_user_features")) == _rows(mart)
