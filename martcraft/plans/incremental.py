@@ -73,22 +73,20 @@ class IncrementalMart:
             return spark.createDataFrame([], MART)
         return spark.read.parquet(log[-1].mart_path).select(*MART_COLUMNS)
 
-    def _previous(self) -> tuple[DataFrame, set]:
-        log = self._log()
-        if not log:
-            return self.store.spark.createDataFrame([], MART), set()
-        return self.store.spark.read.parquet(log[-1].mart_path), set(log[-1].regions)
-
     def merge(self, batch_orders: DataFrame, batch_id: str) -> bool:
         """Merges one batch of order-feed rows; returns False if it was already merged."""
-        if batch_id in self.finished_batches():
+        log = self._log()
+        if batch_id in {r.batch_id for r in log}:
             return False
         config = self.config
         self.store.write(self.feed_table, batch_orders.select(*MARKET_ORDERS.fieldNames()), part=batch_id)
         everything = self.tables.with_orders(self.store.read(self.feed_table))
         top = region_order_ranking(everything, config).where(F.col("region_rank") <= config.top_n_regions)
         regions = [r.region for r in top.select("region").collect()]
-        previous, previous_regions = self._previous()
+        if log:
+            previous, previous_regions = self.store.spark.read.parquet(log[-1].mart_path), set(log[-1].regions)
+        else:
+            previous, previous_regions = self.store.spark.createDataFrame([], MART), set()
         entering = [r for r in regions if r is not None and r not in previous_regions]
 
         scoped = restrict_to_regions(status_matched_pairs(everything, config), top)

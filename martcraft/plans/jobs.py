@@ -285,8 +285,3 @@ def loyal_customer_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_retention(orders.scoped_orders(_tables(spark, root)))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "DEFAULT_CONFIG", "features", "orders", "quality", "reports",
-    "pipeline", "approx", "input_schema_check", "load_raw_tables", "annotations"}]

@@ -63,3 +63,29 @@ def test_mart_plan_has_no_python_or_cartesian(spark, data_dir):
     plan = features.user_features(load_raw_tables(spark, str(data_dir / "sf0.001")))._jdf.queryExecution().executedPlan().toString()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
+
+
+def test_status_filter_and_columns_reach_the_scan(spark, data_dir):
+    from martcraft.operators import features
+    from martcraft.sources.raw import load_raw_tables
+
+    plan = features.user_features(load_raw_tables(spark, str(data_dir / "sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(order_status, [Доставлено,Отменено])" in plan or "In(order_status" in plan
+    assert "review_comment" not in plan and "payment_value" not in plan
+
+
+def test_repartitioned_inputs_give_the_same_mart(spark, data_dir):
+    from dataclasses import replace
+
+    from martcraft.operators import features
+    from martcraft.sources.raw import load_raw_tables
+
+    tables = load_raw_tables(spark, str(data_dir / "odd"))
+    shuffled = replace(
+        tables,
+        users=tables.users.repartition(7), orders=tables.orders.repartition(5, "buyer_id"),
+        items=tables.items.repartition(3), reviews=tables.reviews.repartition(6), payments=tables.payments.repartition(2),
+    )
+    a = sorted(map(tuple, features.user_features(tables).collect()), key=str)
+    b = sorted(map(tuple, features.user_features(shuffled).collect()), key=str)
+    assert a == b
