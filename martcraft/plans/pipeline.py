@@ -42,7 +42,7 @@ def build_and_store_mart(spark: SparkSession, root: str, store: TableStore | Non
     tables = load_raw_tables(spark, root)
     store.write(QUALITY_TABLE, source_quality(tables, config))
     store.write(MART_TABLE, user_features(tables, config))
-    return store.read(MART_TABLE)
+    return store.register(MART_TABLE)
 
 
 def reports_on(mart: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:

@@ -69,6 +69,12 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(*sorted(paths.values()))
 
+    def register(self, name: str) -> DataFrame:
+        """Makes the newest version of ``name`` visible to SQL as a view of that name."""
+        df = self.read(name)
+        df.createOrReplaceTempView(name)
+        return df
+
     def model_path(self, name: str) -> str:
         """Newest committed folder of a model saved with ``commit``."""
         paths = self.latest_paths(name)

@@ -1,4 +1,5 @@
-"""A thirteen-order marketplace, small enough to work out every mart value by hand.
+"""A thirteen-order marketplace, made up for the tests and small enough to work
+out every mart value by hand.
 
 Ids are integers: buyers 1..8 (99 is unknown), persons 101..106, orders 1001..1013.
 Regions MSK, SPB, NSK and KZN; statuses and payment types use the values the
