@@ -74,10 +74,9 @@ def source_quality(tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> Da
                      .select("order_id").distinct())
     without_items = delivered_ids.join(items.select("order_id"), "order_id", "left_anti")
     parts = [
-        _stack(user_checks.select("duplicate_buyer_id"), n, v),
+        _stack(user_checks, n, v),
         _stack(order_checks, n, v),
         _named(without_buyer, "order_without_buyer", n, v, F.count(F.lit(1))),
-        _stack(user_checks.select("null_region"), n, v),
         _named(items, "null_item_amount", n, v, null_amount),
         _named(tables.reviews, "score_out_of_range", n, v, out_of_range),
         _named(first_payment, "paid_order_without_first_payment", n, v, F.count_if(~F.coalesce("has_first", F.lit(False)))),
@@ -86,7 +85,8 @@ def source_quality(tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> Da
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select(F.col(n).cast("string"), F.col(v).cast("bigint"))
+    position = F.array_position(F.array(*[F.lit(c) for c in SOURCE_CHECKS]), F.col(n))
+    return out.orderBy(position).select(F.col(n).cast("string"), F.col(v).cast("bigint"))
 
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:

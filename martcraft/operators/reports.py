@@ -341,3 +341,41 @@ FROM active ORDER BY cohort_month, months_since_first
 
 
 COHORT_RETENTION_SQL = cohort_retention_sql(SCOPED_ORDERS_SQL)
+
+
+def payment_mix_by_region(scoped: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per region, how the region's distinct scoped orders were paid.
+
+    One row per region and exact payment type (NULL type included) found among
+    the payments of the region's scoped orders: ``orders`` counts distinct
+    orders with at least one payment of that type, ``region_orders`` all
+    distinct scoped orders of the region, and ``share`` their ratio to two
+    places.  An order paid two ways counts under both types.
+    """
+    region_orders = scoped.select("region", "order_id").distinct()
+    totals = region_orders.groupBy("region").agg(F.count(F.lit(1)).alias("region_orders"))
+    typed = (region_orders.join(payments.select("order_id", "payment_type").distinct(), "order_id")
+             .groupBy("region", "payment_type").agg(F.count(F.lit(1)).alias("orders")))
+    # one row per region and type on each side: a small join
+    return (typed.join(totals, "region")
+            .select("region", "payment_type", "orders", "region_orders",
+                    round_div(F.col("orders"), F.col("region_orders"), 2).alias("share"))
+            .orderBy(F.asc_nulls_last("region"), F.desc("orders"), F.asc_nulls_last("payment_type")))
+
+
+def payment_mix_by_region_sql(scoped_sql: str) -> str:
+    return f"""
+WITH ro AS (SELECT DISTINCT region, order_id FROM ({scoped_sql}) s),
+totals AS (SELECT region, COUNT(*) AS region_orders FROM ro GROUP BY region),
+typed AS (
+  SELECT ro.region, p.payment_type, COUNT(*) AS orders
+  FROM ro JOIN (SELECT DISTINCT order_id, payment_type FROM order_payments) p ON ro.order_id = p.order_id
+  GROUP BY ro.region, p.payment_type)
+SELECT t.region, t.payment_type, t.orders, r.region_orders,
+       {sql_round_div('t.orders', 'r.region_orders', 2)} AS share
+FROM typed t JOIN totals r ON t.region = r.region
+ORDER BY t.region NULLS LAST, t.orders DESC, t.payment_type NULLS LAST
+"""
+
+
+PAYMENT_MIX_BY_REGION_SQL = payment_mix_by_region_sql(SCOPED_ORDERS_SQL)

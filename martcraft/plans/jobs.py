@@ -285,3 +285,8 @@ def loyal_customer_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_retention(orders.scoped_orders(_tables(spark, root)))
+
+
+def payment_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root)
+    return reports.payment_mix_by_region(orders.scoped_orders(tables), tables.payments)

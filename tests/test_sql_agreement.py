@@ -57,6 +57,8 @@ def _cases():
         "cohorts_rated": (lambda t: reports.first_order_cohorts(mart(t), rated_only=True), reports.COHORTS_RATED_ONLY_SQL),
         "histogram": (lambda t: reports.order_count_histogram(mart(t)), reports.ORDER_COUNT_HISTOGRAM_SQL),
         "retention": (lambda t: reports.cohort_retention(orders.scoped_orders(t)), reports.COHORT_RETENTION_SQL),
+        "payment_mix": (lambda t: reports.payment_mix_by_region(orders.scoped_orders(t), t.payments),
+                        reports.PAYMENT_MIX_BY_REGION_SQL),
         "quality": (lambda t: quality.source_quality(t), quality.SOURCE_QUALITY_SQL),
         "orphans": (lambda t: quality.orphan_rows(t), quality.ORPHAN_ROWS_SQL),
         "vocabulary": (lambda t: quality.vocabulary_profile(t), quality.VOCABULARY_PROFILE_SQL),
