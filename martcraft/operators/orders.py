@@ -47,6 +47,12 @@ def region_order_ranking(tables: RawTables, config: MartConfig = DEFAULT_CONFIG)
     counts = (status_matched_pairs(tables, config)
               .groupBy("region")
               .agg(F.count_distinct("order_id").alias("order_count")))
+    return rank_regions(counts)
+
+
+def rank_regions(counts: DataFrame) -> DataFrame:
+    """Ranks ``(region, order_count)`` rows, one per region: largest count first,
+    ties by region with NULL last."""
     order = Window.orderBy(F.desc("order_count"), F.asc_nulls_last("region"))
     return counts.select("region", "order_count", F.row_number().over(order).cast("int").alias("region_rank"))
 

@@ -1,20 +1,31 @@
 """Keeping the stored mart current batch by batch instead of rebuilding it.
 
-State, all in the table store:
-
-* ``mart_order_feed``: the order-feed rows of every merged batch, one part per
-  batch, so re-merging a batch replaces exactly its own rows;
-* ``mart_merge_log``: one row per finished batch with the mart version it
-  produced and the top regions of that version;
+State, all in the table store, one part per batch so that re-running a batch
+replaces exactly its own rows:
+
+* ``<prefix>_order_feed``: the order-feed rows of every merged batch;
+* ``<prefix>_region_counts``: distinct delivered or cancelled orders per
+  region after each batch (one row per region);
+* ``<prefix>_batch_pairs``, ``<prefix>_touched``, ``<prefix>_touched_orders``:
+  the batch's work tables, written once and read back, which also cuts their
+  lineage;
+* ``<prefix>_merge_log``: one row per finished batch with the mart version and
+  the region counts it produced;
 * ``product_user_features``: the mart, one new version per batch.
 
-A batch recomputes only the person-region keys it touches, plus every key of
-a region that enters the top regions; rows of regions that leave are dropped
-and all other rows are carried over unchanged.  The batch's order rows are
-committed before the mart version and the log row last, so a run stopped at
-any point is simply run again: the feed part is replaced, the keys are
-recomputed from the same rows, and only then is the batch logged.  A batch
-already in the log is skipped, so re-running a finished batch changes nothing.
+Per batch, only the batch's rows are joined and shuffled.  Region counts grow
+by the batch's (region, order) pairs not seen before, found by looking the
+batch's order ids up in the stored feed.  Only person-region keys the batch
+touches are recomputed (plus every key of a region entering the top
+regions), from the stored feed rows of their buyers and the child rows of
+their orders; other rows are carried over and rows of regions that leave are
+dropped.  Key lists are broadcast when a count shows them small, and
+shuffled otherwise.  Reading the stored feed and rewriting the mart remain
+proportional to their sizes; both are narrow scans or plain writes.
+
+Every write is committed before the log row, so a run stopped at any point is
+simply run again; a batch already in the log is skipped, so re-running a
+finished batch changes nothing.
 
 Items, reviews, payments and users are read whole at each run.  A batch
 recomputes the keys it touches from all their current rows, but a change in
@@ -29,21 +40,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
+from martcraft.functions.joins import filter_by_keys
 from martcraft.operators.features import user_features_from_scoped
-from martcraft.operators.orders import region_order_ranking, restrict_to_regions, status_matched_pairs
+from martcraft.operators.orders import rank_regions, region_order_ranking, status_matched_pairs
 from martcraft.plans.pipeline import MART_TABLE
 from martcraft.schemas import MART, MART_COLUMNS, MARKET_ORDERS
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
-_LOG_SCHEMA = "batch_id string, committed_ns long, mart_path string, regions array<string>"
+_LOG_SCHEMA = "batch_id string, committed_ns long, mart_path string, regions array<string>, counts_path string"
+_COUNTS_SCHEMA = "region string, order_count long"
 
 
-def _key_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _key_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on ``(user_id, region)``, NULL user equal to NULL user."""
     k = keys.select(F.col("user_id").alias("k_user_id"), F.col("region").alias("k_region"))
     on = [F.col("user_id").eqNullSafe(F.col("k_user_id")), F.col("region") == F.col("k_region")]
-    return rows.join(k, on, how)
+    return filter_by_keys(rows, k, on, how)
 
 
 class IncrementalMart:
@@ -54,16 +67,18 @@ class IncrementalMart:
         self.store = store
         self.tables = tables
         self.config = config
+        self.prefix = prefix
         self.feed_table = f"{prefix}_order_feed"
         self.log_table = f"{prefix}_merge_log"
 
-    def _log(self) -> list:
+    def _log(self) -> list[dict]:
         if not self.store.exists(self.log_table):
             return []
-        return sorted(self.store.read(self.log_table).collect(), key=lambda r: r.committed_ns)
+        return sorted((r.asDict() for r in self.store.read(self.log_table).collect()),
+                      key=lambda r: r["committed_ns"])
 
     def finished_batches(self) -> set[str]:
-        return {r.batch_id for r in self._log()}
+        return {r["batch_id"] for r in self._log()}
 
     def current(self) -> DataFrame:
         """The mart after the last finished batch (empty before the first)."""
@@ -71,37 +86,81 @@ class IncrementalMart:
         spark = self.store.spark
         if not log:
             return spark.createDataFrame([], MART)
-        return spark.read.parquet(log[-1].mart_path).select(*MART_COLUMNS)
+        return spark.read.parquet(log[-1]["mart_path"]).select(*MART_COLUMNS)
+
+    def _work_table(self, name: str, df: DataFrame, batch_id: str) -> DataFrame:
+        path = self.store.write(f"{self.prefix}_{name}", df, part=batch_id)
+        return self.store.spark.read.parquet(path)
+
+    def _region_counts(self, batch_pairs: DataFrame, batch_id: str, last: dict | None) -> DataFrame:
+        """Distinct delivered or cancelled orders per region after this batch."""
+        spark = self.store.spark
+        if last is not None and last.get("counts_path") is None:
+            # A log from before region counts were kept: count once from the whole feed.
+            everything = self.tables.with_orders(self.store.read(self.feed_table))
+            return region_order_ranking(everything, self.config).select("region", "order_count")
+        pairs = batch_pairs.select("region", "order_id").distinct()
+        earlier = self.store.read_parts(self.feed_table, exclude={batch_id}, schema=MARKET_ORDERS)
+        if earlier is not None:
+            ids = batch_pairs.select("order_id").distinct()
+            seen_rows = filter_by_keys(earlier, ids, "order_id")
+            seen = (status_matched_pairs(self.tables.with_orders(seen_rows), self.config)
+                    .select(F.col("region").alias("s_region"), F.col("order_id").alias("s_order_id")).distinct())
+            on = [F.col("region").eqNullSafe(F.col("s_region")), F.col("order_id") == F.col("s_order_id")]
+            pairs = pairs.join(seen, on, "left_anti")
+        increments = pairs.groupBy("region").agg(F.count(F.lit(1)).alias("order_count"))
+        before = (spark.read.parquet(last["counts_path"]) if last is not None
+                  else spark.createDataFrame([], _COUNTS_SCHEMA))
+        return (before.unionByName(increments).groupBy("region")
+                .agg(F.sum("order_count").cast("long").alias("order_count")))
 
     def merge(self, batch_orders: DataFrame, batch_id: str) -> bool:
         """Merges one batch of order-feed rows; returns False if it was already merged."""
         log = self._log()
-        if batch_id in {r.batch_id for r in log}:
+        if batch_id in {r["batch_id"] for r in log}:
             return False
-        config = self.config
-        self.store.write(self.feed_table, batch_orders.select(*MARKET_ORDERS.fieldNames()), part=batch_id)
-        everything = self.tables.with_orders(self.store.read(self.feed_table))
-        top = region_order_ranking(everything, config).where(F.col("region_rank") <= config.top_n_regions)
+        config, spark, tables = self.config, self.store.spark, self.tables
+        last = log[-1] if log else None
+        feed_path = self.store.write(self.feed_table, batch_orders.select(*MARKET_ORDERS.fieldNames()), part=batch_id)
+        batch = spark.read.schema(MARKET_ORDERS).parquet(feed_path)
+        batch_pairs = self._work_table("batch_pairs", status_matched_pairs(tables.with_orders(batch), config), batch_id)
+
+        counts_path = self.store.write(f"{self.prefix}_region_counts",
+                                       self._region_counts(batch_pairs, batch_id, last), part=batch_id)
+        top = rank_regions(spark.read.parquet(counts_path)).where(F.col("region_rank") <= config.top_n_regions)
         regions = [r.region for r in top.select("region").collect()]
-        if log:
-            previous, previous_regions = self.store.spark.read.parquet(log[-1].mart_path), set(log[-1].regions)
-        else:
-            previous, previous_regions = self.store.spark.createDataFrame([], MART), set()
-        entering = [r for r in regions if r is not None and r not in previous_regions]
-
-        scoped = restrict_to_regions(status_matched_pairs(everything, config), top)
-        touched = status_matched_pairs(self.tables.with_orders(batch_orders), config).select("user_id", "region")
-        if entering:
-            touched = touched.unionByName(scoped.where(F.col("region").isin(*entering)).select("user_id", "region"))
-        touched = touched.distinct()
-        recomputed = user_features_from_scoped(_key_join(scoped, touched, "left_semi"), self.tables, config)
         kept_regions = [r for r in regions if r is not None]
-        kept = _key_join(previous.where(F.col("region").isin(*kept_regions)), touched, "left_anti")
-        mart = kept.select(*MART_COLUMNS).unionByName(recomputed)
+        previous_regions = set(last["regions"]) if last is not None else set()
+        entering = [r for r in kept_regions if r not in previous_regions]
 
-        mart_path = self.store.write(MART_TABLE, mart)
-        row = [(batch_id, time.time_ns(), mart_path, kept_regions)]
-        self.store.write(self.log_table, self.store.spark.createDataFrame(row, _LOG_SCHEMA), part=batch_id)
+        touched = batch_pairs.where(F.col("region").isin(*kept_regions)).select("user_id", "region")
+        if entering:
+            everything = tables.with_orders(self.store.read(self.feed_table))
+            touched = touched.unionByName(
+                status_matched_pairs(everything, config).where(F.col("region").isin(*entering)).select("user_id", "region"))
+        touched = self._work_table("touched", touched.distinct(), batch_id)
+
+        buyers = _key_filter(tables.users, touched, "left_semi").select("buyer_id").distinct()
+        feed_rows = filter_by_keys(self.store.read(self.feed_table), buyers, "buyer_id")
+        scoped = _key_filter(status_matched_pairs(tables.with_orders(feed_rows), config), touched, "left_semi")
+        scoped = self._work_table("touched_rows", scoped, batch_id)
+        order_ids = scoped.select("order_id").distinct()
+        children = RawTables(
+            users=tables.users, orders=tables.orders,
+            items=filter_by_keys(tables.items, order_ids, "order_id"),
+            reviews=filter_by_keys(tables.reviews, order_ids, "order_id"),
+            payments=filter_by_keys(tables.payments, order_ids, "order_id"),
+        )
+        recomputed = user_features_from_scoped(scoped, children, config)
+
+        if last is not None:
+            previous = spark.read.parquet(last["mart_path"]).where(F.col("region").isin(*kept_regions))
+            kept = _key_filter(previous, touched, "left_anti").select(*MART_COLUMNS)
+        else:
+            kept = spark.createDataFrame([], MART)
+        mart_path = self.store.write(MART_TABLE, kept.unionByName(recomputed))
+        row = [(batch_id, time.time_ns(), mart_path, kept_regions, counts_path)]
+        self.store.write(self.log_table, spark.createDataFrame(row, _LOG_SCHEMA), part=batch_id)
         return True
 
 

@@ -14,13 +14,14 @@ assembled and stored as a new version of the output table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martcraft import schemas
 from martcraft.config import DEFAULT_CONFIG, MartConfig
 from martcraft.functions import rescale_score
+from martcraft.operators.orders import rank_regions
 from martcraft.operators.quality import SOURCE_CHECKS
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
@@ -46,12 +47,6 @@ def region_order_counts(feed: DataFrame, users: DataFrame, config: MartConfig =
             .groupBy("region").agg(F.count(F.lit(1)).alias("order_count")))
 
 
-def rank_region_counts(counts: DataFrame) -> DataFrame:
-    """Ranks a complete set of region counts (one row per region)."""
-    order = Window.orderBy(F.desc("order_count"), F.asc_nulls_last("region"))
-    return counts.select("region", "order_count", F.row_number().over(order).cast("int").alias("region_rank"))
-
-
 def feed_quality_counts(feed: DataFrame, tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Running counts behind the checks that depend on the order feed."""
     def measure(frame: DataFrame, name: str) -> DataFrame:
@@ -108,7 +103,7 @@ def start_region_ranking_stream(spark: SparkSession, feed_dir: str, tables: RawT
     counts = region_order_counts(read_feed(spark, feed_dir, max_files), tables.users, config)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write(RANKING_TABLE, rank_region_counts(batch))
+        store.write(RANKING_TABLE, rank_regions(batch))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="1 minute")
