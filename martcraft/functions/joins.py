@@ -10,8 +10,8 @@ BROADCAST_KEY_ROWS = 2_000_000
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, on: list[Column] | list[str] | str, how: str = "left_semi",
-                   max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = BROADCAST_KEY_ROWS, key_rows: int | None = None) -> DataFrame:
     """Semi or anti join of ``rows`` with ``keys``, broadcasting ``keys`` only
-    when a count shows it holds at most ``max_broadcast_rows`` rows."""
-    small = keys.count() <= max_broadcast_rows
+    when a count (or the given ``key_rows``) shows at most ``max_broadcast_rows`` rows."""
+    small = (keys.count() if key_rows is None else key_rows) <= max_broadcast_rows
     return rows.join(F.broadcast(keys) if small else keys, on, how)

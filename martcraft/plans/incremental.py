@@ -3,14 +3,17 @@
 State, all in the table store, one part per batch so that re-running a batch
 replaces exactly its own rows:
 
-* ``<prefix>_order_feed``: the order-feed rows of every merged batch;
+* ``<prefix>_order_feed``: the order-feed rows of every merged batch; only
+  parts of batches the journal lists (and the batch being merged) are read,
+  so rows left by a stopped run never count;
 * ``<prefix>_region_counts``: distinct delivered or cancelled orders per
   region after each batch (one row per region);
-* ``<prefix>_batch_pairs``, ``<prefix>_touched``, ``<prefix>_touched_orders``:
+* ``<prefix>_batch_pairs``, ``<prefix>_touched``, ``<prefix>_touched_rows``:
   the batch's work tables, written once and read back, which also cuts their
-  lineage;
-* ``<prefix>_merge_log``: one row per finished batch with the mart version and
-  the region counts it produced;
+  lineage.  Work tables and region counts go to fresh folders that only the
+  log row refers to;
+* ``<prefix>_merge_journal``: an append-only JSON log, one row per finished
+  batch with the mart version and the region counts it produced;
 * ``product_user_features``: the mart, one new version per batch.
 
 Per batch, only the batch's rows are joined and shuffled.  Region counts grow
@@ -36,13 +39,14 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
 from martcraft.functions.joins import filter_by_keys
 from martcraft.operators.features import user_features_from_scoped
-from martcraft.operators.orders import rank_regions, region_order_ranking, status_matched_pairs
+from martcraft.operators.orders import rank_regions, status_matched_pairs
 from martcraft.plans.pipeline import MART_TABLE
 from martcraft.schemas import MART, MART_COLUMNS, MARKET_ORDERS
 from martcraft.sources.raw import RawTables
@@ -69,13 +73,17 @@ class IncrementalMart:
         self.config = config
         self.prefix = prefix
         self.feed_table = f"{prefix}_order_feed"
-        self.log_table = f"{prefix}_merge_log"
+        self.journal = f"{prefix}_merge_journal"
+
+    def _log_dir(self) -> str:
+        return f"{self.store.root}/{self.journal}"
 
     def _log(self) -> list[dict]:
-        if not self.store.exists(self.log_table):
+        try:
+            rows = self.store.spark.read.schema(_LOG_SCHEMA).json(self._log_dir()).collect()
+        except AnalysisException:
             return []
-        return sorted((r.asDict() for r in self.store.read(self.log_table).collect()),
-                      key=lambda r: r["committed_ns"])
+        return sorted((r.asDict() for r in rows), key=lambda r: r["committed_ns"])
 
     def finished_batches(self) -> set[str]:
         return {r["batch_id"] for r in self._log()}
@@ -88,19 +96,24 @@ class IncrementalMart:
             return spark.createDataFrame([], MART)
         return spark.read.parquet(log[-1]["mart_path"]).select(*MART_COLUMNS)
 
+    def _work_path(self, name: str, df: DataFrame, batch_id: str) -> str:
+        """Writes a batch work table to a fresh folder; only the log row refers to it."""
+        path = self.store.new_path(f"{self.prefix}_{name}", batch_id)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
     def _work_table(self, name: str, df: DataFrame, batch_id: str) -> DataFrame:
-        path = self.store.write(f"{self.prefix}_{name}", df, part=batch_id)
-        return self.store.spark.read.parquet(path)
+        return self.store.spark.read.parquet(self._work_path(name, df, batch_id))
+
+    def _feed(self, batches: set[str]) -> DataFrame | None:
+        """Stored feed rows of the given batches; parts the journal does not list are ignored."""
+        return self.store.read_parts(self.feed_table, batches, schema=MARKET_ORDERS)
 
-    def _region_counts(self, batch_pairs: DataFrame, batch_id: str, last: dict | None) -> DataFrame:
+    def _region_counts(self, batch_pairs: DataFrame, finished: set[str], last: dict | None) -> DataFrame:
         """Distinct delivered or cancelled orders per region after this batch."""
         spark = self.store.spark
-        if last is not None and last.get("counts_path") is None:
-            # A log from before region counts were kept: count once from the whole feed.
-            everything = self.tables.with_orders(self.store.read(self.feed_table))
-            return region_order_ranking(everything, self.config).select("region", "order_count")
         pairs = batch_pairs.select("region", "order_id").distinct()
-        earlier = self.store.read_parts(self.feed_table, exclude={batch_id}, schema=MARKET_ORDERS)
+        earlier = self._feed(finished)
         if earlier is not None:
             ids = batch_pairs.select("order_id").distinct()
             seen_rows = filter_by_keys(earlier, ids, "order_id")
@@ -117,7 +130,8 @@ class IncrementalMart:
     def merge(self, batch_orders: DataFrame, batch_id: str) -> bool:
         """Merges one batch of order-feed rows; returns False if it was already merged."""
         log = self._log()
-        if batch_id in {r["batch_id"] for r in log}:
+        finished = {r["batch_id"] for r in log}
+        if batch_id in finished:
             return False
         config, spark, tables = self.config, self.store.spark, self.tables
         last = log[-1] if log else None
@@ -125,8 +139,7 @@ class IncrementalMart:
         batch = spark.read.schema(MARKET_ORDERS).parquet(feed_path)
         batch_pairs = self._work_table("batch_pairs", status_matched_pairs(tables.with_orders(batch), config), batch_id)
 
-        counts_path = self.store.write(f"{self.prefix}_region_counts",
-                                       self._region_counts(batch_pairs, batch_id, last), part=batch_id)
+        counts_path = self._work_path("region_counts", self._region_counts(batch_pairs, finished, last), batch_id)
         top = rank_regions(spark.read.parquet(counts_path)).where(F.col("region_rank") <= config.top_n_regions)
         regions = [r.region for r in top.select("region").collect()]
         kept_regions = [r for r in regions if r is not None]
@@ -134,22 +147,24 @@ class IncrementalMart:
         entering = [r for r in kept_regions if r not in previous_regions]
 
         touched = batch_pairs.where(F.col("region").isin(*kept_regions)).select("user_id", "region")
+        all_feed = self._feed(finished | {batch_id})
         if entering:
-            everything = tables.with_orders(self.store.read(self.feed_table))
+            everything = tables.with_orders(all_feed)
             touched = touched.unionByName(
                 status_matched_pairs(everything, config).where(F.col("region").isin(*entering)).select("user_id", "region"))
         touched = self._work_table("touched", touched.distinct(), batch_id)
 
         buyers = _key_filter(tables.users, touched, "left_semi").select("buyer_id").distinct()
-        feed_rows = filter_by_keys(self.store.read(self.feed_table), buyers, "buyer_id")
+        feed_rows = filter_by_keys(all_feed, buyers, "buyer_id")
         scoped = _key_filter(status_matched_pairs(tables.with_orders(feed_rows), config), touched, "left_semi")
         scoped = self._work_table("touched_rows", scoped, batch_id)
         order_ids = scoped.select("order_id").distinct()
+        n_ids = order_ids.count()
         children = RawTables(
             users=tables.users, orders=tables.orders,
-            items=filter_by_keys(tables.items, order_ids, "order_id"),
-            reviews=filter_by_keys(tables.reviews, order_ids, "order_id"),
-            payments=filter_by_keys(tables.payments, order_ids, "order_id"),
+            items=filter_by_keys(tables.items, order_ids, "order_id", key_rows=n_ids),
+            reviews=filter_by_keys(tables.reviews, order_ids, "order_id", key_rows=n_ids),
+            payments=filter_by_keys(tables.payments, order_ids, "order_id", key_rows=n_ids),
         )
         recomputed = user_features_from_scoped(scoped, children, config)
 
@@ -160,7 +175,8 @@ class IncrementalMart:
             kept = spark.createDataFrame([], MART)
         mart_path = self.store.write(MART_TABLE, kept.unionByName(recomputed))
         row = [(batch_id, time.time_ns(), mart_path, kept_regions, counts_path)]
-        self.store.write(self.log_table, spark.createDataFrame(row, _LOG_SCHEMA), part=batch_id)
+        # The log row is appended last: it is what makes the batch finished.
+        spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_dir())
         return True
 
 

@@ -220,7 +220,7 @@ def monthly_mart_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merges the order feed quarter by quarter of load time into the stored mart."""
+    """Merges the order feed half-year by half-year of load time into the stored mart."""
     from martcraft import schemas
     from martcraft.plans.incremental import IncrementalMart, merge_by_load_time
     from martcraft.sources.raw import read_declared
@@ -228,7 +228,7 @@ def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:
 
     feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
     merger = IncrementalMart(store_for(spark, root), _tables(spark, root))
-    return merge_by_load_time(merger, feed)
+    return merge_by_load_time(merger, feed, months=6)
 
 
 # Models.

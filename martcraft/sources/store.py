@@ -60,9 +60,9 @@ class TableStore:
         except AnalysisException:
             return {}
 
-    def read_parts(self, name: str, exclude: set[str] = frozenset(), schema=None) -> DataFrame | None:
-        """Newest version of every part of ``name`` except ``exclude``; None if there is none."""
-        paths = [p for part, p in self.latest_paths(name).items() if part not in exclude]
+    def read_parts(self, name: str, parts: set[str], schema=None) -> DataFrame | None:
+        """Newest version of the named ``parts`` of ``name``; None if none is committed."""
+        paths = [p for part, p in self.latest_paths(name).items() if part in parts]
         if not paths:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read

@@ -36,7 +36,9 @@ def test_stop_after_feed_write_then_resume(spark, data_dir, store):
     merger = IncrementalMart(store, tables)
     lo, hi = windows[0]
     first = feed.where((F.col("loaded_ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("loaded_ts") < F.lit(hi).cast("timestamp_ntz")))
-    # A run that stopped after storing its feed rows but before its mart version.
+    # A run that stopped after storing its feed rows but before its mart version,
+    # and rows of a batch that was never finished at all.
     store.write(merger.feed_table, first.select(*schemas.MARKET_ORDERS.fieldNames()), part=f"loaded {lo} .. {hi}")
+    store.write(merger.feed_table, first.select(*schemas.MARKET_ORDERS.fieldNames()), part="abandoned batch")
     assert merger.finished_batches() == set()
     assert _rows(merge_by_load_time(merger, feed, 12)) == _rows(features.user_features(tables))
