@@ -10,10 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martcraft.config import DEFAULT_CONFIG
+from martcraft import schemas
 from martcraft.operators import approx, features, orders, quality, reports
+from martcraft.operators.models import assign_segments, loyal_customers, score_churn
 from martcraft.plans import pipeline
-from martcraft.sources.raw import input_schema_check, load_raw_tables
+from martcraft.plans.incremental import IncrementalMart, merge_by_load_time
+from martcraft.plans.modeling import (
+    CENTROIDS,
+    CHURN_MODEL,
+    fit_and_store_segments,
+    load_churn_model,
+    load_segments,
+    train_and_store_churn_model,
+)
+from martcraft.plans.snapshots import monthly_snapshots, store_snapshots
+from martcraft.sources.raw import input_schema_check, load_churn_labels, load_raw_tables, read_declared
+from martcraft.sources.store import store_for
 
 
 def _tables(spark: SparkSession, root: str):
@@ -213,19 +225,11 @@ def approx_order_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_mart_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    from martcraft.plans.snapshots import monthly_snapshots, store_snapshots
-    from martcraft.sources.store import store_for
-
     return store_snapshots(store_for(spark, root), monthly_snapshots(_tables(spark, root)))
 
 
 def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merges the order feed half-year by half-year of load time into the stored mart."""
-    from martcraft import schemas
-    from martcraft.plans.incremental import IncrementalMart, merge_by_load_time
-    from martcraft.sources.raw import read_declared
-    from martcraft.sources.store import store_for
-
     feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
     merger = IncrementalMart(store_for(spark, root), _tables(spark, root))
     return merge_by_load_time(merger, feed, months=6)
@@ -235,11 +239,6 @@ def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, root: str) -> DataFrame:
     """Trains and stores the churn model, then scores every mart row."""
-    from martcraft.operators.models import score_churn
-    from martcraft.plans.modeling import train_and_store_churn_model
-    from martcraft.sources.raw import load_churn_labels
-    from martcraft.sources.store import store_for
-
     mart = _mart(spark, root)
     model = train_and_store_churn_model(store_for(spark, root), mart, load_churn_labels(spark, root))
     return score_churn(model, mart)
@@ -247,10 +246,6 @@ def churn_model(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Scores the current mart with the stored churn model (trained first if none is stored)."""
-    from martcraft.operators.models import score_churn
-    from martcraft.plans.modeling import CHURN_MODEL, load_churn_model
-    from martcraft.sources.store import store_for
-
     store = store_for(spark, root)
     if not store.exists(CHURN_MODEL):
         churn_model(spark, root)
@@ -258,18 +253,11 @@ def churn_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_segmentation_kmeans(spark: SparkSession, root: str) -> DataFrame:
-    from martcraft.plans.modeling import fit_and_store_segments
-    from martcraft.sources.store import store_for
-
     return fit_and_store_segments(store_for(spark, root), _mart(spark, root))
 
 
 def user_segment_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Assigns mart rows to the stored segments (clustered first if none are stored)."""
-    from martcraft.operators.models import assign_segments
-    from martcraft.plans.modeling import CENTROIDS, load_segments
-    from martcraft.sources.store import store_for
-
     store = store_for(spark, root)
     if not store.exists(CENTROIDS):
         user_segmentation_kmeans(spark, root)
@@ -278,8 +266,6 @@ def user_segment_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loyal_customer_detection(spark: SparkSession, root: str) -> DataFrame:
-    from martcraft.operators.models import loyal_customers
-
     return loyal_customers(_mart(spark, root))
 
 
