@@ -128,7 +128,11 @@ def fit_segments(mart: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 2
     centroids and the scaling rows.
     """
     scaling = segment_scaling(mart).collect()
-    points = _standardised(mart, scaling).cache()
+    points = _standardised(mart, scaling)
+    spark = mart.sparkSession
+    # Every round rereads the points: materialise them once, in the shared
+    # checkpoint folder when the session has one, so a lost executor costs a reread.
+    points = points.checkpoint() if spark.sparkContext.getCheckpointDir() else points.cache()
     n = len(SEGMENT_FEATURES)
     try:
         model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="v").fit(

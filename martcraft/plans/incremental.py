@@ -8,10 +8,9 @@ replaces exactly its own rows:
   so rows left by a stopped run never count;
 * ``<prefix>_region_counts``: distinct delivered or cancelled orders per
   region after each batch (one row per region);
-* ``<prefix>_batch_pairs``, ``<prefix>_touched``, ``<prefix>_touched_rows``:
-  the batch's work tables, written once and read back, which also cuts their
-  lineage.  Work tables and region counts go to fresh folders that only the
-  log row refers to;
+* the batch's scratch tables (its pairs, touched keys and their rows), written
+  once and read back to cut lineage, in the session's checkpoint folder when
+  one is set; region counts go to fresh folders that only the journal refers to;
 * ``<prefix>_merge_journal``: an append-only JSON log, one row per finished
   batch with the mart version and the region counts it produced;
 * ``product_user_features``: the mart, one new version per batch.
@@ -38,6 +37,7 @@ those tables for orders of untouched keys needs a full rebuild.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -49,6 +49,7 @@ from martcraft.operators.features import user_features_from_scoped
 from martcraft.operators.orders import rank_regions, status_matched_pairs
 from martcraft.plans.pipeline import MART_TABLE
 from martcraft.schemas import MART, MART_COLUMNS, MARKET_ORDERS
+from martcraft.session import checkpoint_dir
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
@@ -103,7 +104,14 @@ class IncrementalMart:
         return path
 
     def _work_table(self, name: str, df: DataFrame, batch_id: str) -> DataFrame:
-        return self.store.spark.read.parquet(self._work_path(name, df, batch_id))
+        """Writes a scratch table that only cuts lineage, in the session's shared
+        checkpoint folder when it has one, and reads it back."""
+        base = checkpoint_dir(self.store.spark)
+        if not base:
+            return self.store.spark.read.parquet(self._work_path(name, df, batch_id))
+        path = f"{base.rstrip('/')}/martcraft-merge/{uuid.uuid4().hex}/{self.prefix}_{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.store.spark.read.parquet(path)
 
     def _feed(self, batches: set[str]) -> DataFrame | None:
         """Stored feed rows of the given batches; parts the journal does not list are ignored."""

@@ -27,7 +27,10 @@ SESSION_DEFAULTS: dict[str, str] = {
 
 def build_session(master: str | None = None, app_name: str = "martcraft",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  checkpoint_root: str | None = None) -> SparkSession:
+    """A session with the settings above; ``checkpoint_root`` is used only when
+    the cluster names no checkpoint folder of its own."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -39,6 +42,8 @@ def build_session(master: str | None = None, app_name: str = "martcraft",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_root and not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_root)
     return spark
 
 

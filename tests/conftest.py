@@ -10,10 +10,11 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     from martcraft.session import build_session
 
-    session = build_session("local[4]", "martcraft-tests", shuffle_partitions=4)
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[4]", "martcraft-tests", shuffle_partitions=4, checkpoint_root=checkpoints)
     yield session
 
 
