@@ -379,3 +379,66 @@ ORDER BY t.region NULLS LAST, t.orders DESC, t.payment_type NULLS LAST
 
 
 PAYMENT_MIX_BY_REGION_SQL = payment_mix_by_region_sql(SCOPED_ORDERS_SQL)
+
+
+def repeat_purchase_gaps(scoped: DataFrame) -> DataFrame:
+    """Per region, the distribution of whole days between consecutive orders of a person.
+
+    Each person-region pair's distinct scoped orders are taken in time order;
+    every order after the first gives one gap, the whole days elapsed since
+    the pair's previous order.  ``gaps`` counts gaps of ``gap_days`` days,
+    ``region_gaps`` all gaps of the region and ``share`` their ratio to four
+    places.  Orders without a purchase time are left out.
+
+    Two orders on the same calendar day are less than a day apart, so the job
+    never ranks single orders: it rolls orders up to one row per pair and day
+    (a map-side combined count, min and max), takes each same-day neighbour as
+    a zero-day gap, and orders only the day rows of a pair to find the gap
+    into each new day.  A buyer with a very large share of all orders thus
+    yields at most one row per day of the data span.
+    """
+    ts = F.col("order_purchase_ts")
+    days = (scoped.where(ts.isNotNull())
+            .select("user_id", "region", "order_id", "order_purchase_ts").distinct()
+            .groupBy("user_id", "region", F.to_date(ts).alias("day"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
+    previous = F.lag("last_ts").over(Window.partitionBy("user_id", "region").orderBy("day"))
+    parts = F.array(
+        F.struct(F.col("into_day").alias("gap_days"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit(0).cast("bigint").alias("gap_days"), (F.col("orders") - 1).alias("n")),
+    )
+    counted = (days.withColumn("into_day", whole_days(F.col("first_ts") - previous))
+               .select("region", F.inline(parts))
+               .where(F.col("gap_days").isNotNull() & (F.col("n") > 0))
+               .groupBy("region", "gap_days").agg(F.sum("n").alias("gaps")))
+    # one row per region and gap length: the region window is small
+    total = F.sum("gaps").over(Window.partitionBy("region"))
+    return (counted.withColumn("region_gaps", total)
+            .select("region", "gap_days", "gaps", "region_gaps",
+                    round_div(F.col("gaps"), F.col("region_gaps"), 4).alias("share"))
+            .orderBy("region", "gap_days"))
+
+
+def repeat_purchase_gaps_sql(scoped_sql: str) -> str:
+    """Brute force: the gap before every single order, from its previous order."""
+    return f"""
+WITH o AS (
+  SELECT DISTINCT user_id, region, order_id, order_purchase_ts
+  FROM ({scoped_sql}) s WHERE order_purchase_ts IS NOT NULL
+), g AS (
+  SELECT region,
+    (epoch_us(order_purchase_ts)
+     - epoch_us(LAG(order_purchase_ts) OVER (PARTITION BY user_id, region ORDER BY order_purchase_ts, order_id)))
+     // 86400000000 AS gap_days
+  FROM o
+), h AS (
+  SELECT region, CAST(gap_days AS BIGINT) AS gap_days, COUNT(*) AS gaps
+  FROM g WHERE gap_days IS NOT NULL GROUP BY 1, 2
+)
+SELECT region, gap_days, gaps, SUM(gaps) OVER (PARTITION BY region) AS region_gaps,
+  {sql_round_div('gaps', 'SUM(gaps) OVER (PARTITION BY region)', 4)} AS share
+FROM h ORDER BY region, gap_days
+"""
+
+
+REPEAT_PURCHASE_GAPS_SQL = repeat_purchase_gaps_sql(SCOPED_ORDERS_SQL)

@@ -276,3 +276,7 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def payment_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
     tables = _tables(spark, root)
     return reports.payment_mix_by_region(orders.scoped_orders(tables), tables.payments)
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeat_purchase_gaps(orders.scoped_orders(_tables(spark, root)))

@@ -59,6 +59,7 @@ def _cases():
         "retention": (lambda t: reports.cohort_retention(orders.scoped_orders(t)), reports.COHORT_RETENTION_SQL),
         "payment_mix": (lambda t: reports.payment_mix_by_region(orders.scoped_orders(t), t.payments),
                         reports.PAYMENT_MIX_BY_REGION_SQL),
+        "gaps": (lambda t: reports.repeat_purchase_gaps(orders.scoped_orders(t)), reports.REPEAT_PURCHASE_GAPS_SQL),
         "quality": (lambda t: quality.source_quality(t), quality.SOURCE_QUALITY_SQL),
         "orphans": (lambda t: quality.orphan_rows(t), quality.ORPHAN_ROWS_SQL),
         "vocabulary": (lambda t: quality.vocabulary_profile(t), quality.VOCABULARY_PROFILE_SQL),
