@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import duckdb
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from martcraft.operators import reports
@@ -38,7 +40,9 @@ ROWS = [
 
 def _brute_force(rows):
     con = duckdb.connect()
-    con.register("s", pd.DataFrame(rows, columns=SCOPED.fieldNames()))
+    frame = pd.DataFrame(rows, columns=SCOPED.fieldNames())
+    frame["order_purchase_ts"] = pd.to_datetime(frame["order_purchase_ts"])
+    con.register("s", frame)
     return con.execute(reports.repeat_purchase_gaps_sql("SELECT * FROM s")).fetchall()
 
 
@@ -61,3 +65,23 @@ def test_one_buyer_with_most_orders(spark):
     got = [tuple(r) for r in reports.repeat_purchase_gaps(df).collect()]
     assert got == [tuple(r) for r in _brute_force(hot + cold)]
     assert got == [("north", 0, 4 * 365 - 1, 4 * 365 - 1, Decimal("1.0000"))]
+
+
+ORDER = st.tuples(
+    st.sampled_from(["p", "q", "r"]),
+    st.sampled_from(["north", "south"]),
+    st.integers(0, 40),
+    st.one_of(st.none(), st.integers(0, 6 * 24 * 60).map(lambda m: datetime(2023, 3, 1) + timedelta(minutes=m))),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(ORDER, min_size=1, max_size=60))
+def test_gaps_match_every_order_on_random_rows(spark, rows):
+    # An order id keeps one buyer, region and time, as copies of one order would.
+    first = {}
+    for user, region, oid, ts in rows:
+        first.setdefault(oid, (user, region, f"o{oid}", ts))
+    rows = [first[oid] for _, _, oid, _ in rows]
+    got = [tuple(r) for r in reports.repeat_purchase_gaps(spark.createDataFrame(rows, SCOPED)).collect()]
+    assert got == [tuple(r) for r in _brute_force(rows)]
