@@ -60,27 +60,36 @@ def source_quality(tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> Da
         (F.count(F.lit(1)) - F.count_distinct("buyer_id")).alias("duplicate_buyer_id"),
         F.count_if(F.col("region").isNull()).alias("null_region"),
     )
-    order_checks = orders.agg((F.count(F.lit(1)) - F.count_distinct("order_id")).alias("duplicate_order_id"))
     without_buyer = orders.join(users.select("buyer_id"), "buyer_id", "left_anti")
-    items = tables.items
-    null_amount = F.count_if(F.col("price").isNull() | F.col("delivery_cost").isNull())
+    # Orders and items each read once: per order id, its order rows and whether
+    # one is delivered, beside its item rows and those without an amount.  Both
+    # sides come partitioned by order id, so the full join adds no shuffle; a
+    # NULL id is one group on each side and matches nothing.
+    per_order = orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.max(F.col("order_status") == config.delivered_status).alias("delivered"))
+    per_item = tables.items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_rows"),
+        F.count_if(F.col("price").isNull() | F.col("delivery_cost").isNull()).alias("null_amounts"))
+    keyed = F.col("order_id").isNotNull()
+    order_item_checks = per_order.join(per_item, "order_id", "full").agg(
+        (F.coalesce(F.sum("order_rows"), F.lit(0))
+         - F.count_if(keyed & F.col("order_rows").isNotNull())).alias("duplicate_order_id"),
+        F.coalesce(F.sum("null_amounts"), F.lit(0)).alias("null_item_amount"),
+        F.count_if(keyed & F.col("delivered") & F.col("item_rows").isNull()).alias("delivered_order_without_items"),
+    )
     score = F.col("review_score")
     rescaled = rescale_score(score, config)
     out_of_range = F.count_if(score.isNotNull() & ~rescaled.between(1, config.max_score))
     first_payment = (tables.payments.where(F.col("order_id").isNotNull())
                      .groupBy("order_id")
                      .agg(F.max(F.col("payment_sequential") == 1).alias("has_first")))
-    delivered_ids = (orders.where((F.col("order_status") == config.delivered_status) & F.col("order_id").isNotNull())
-                     .select("order_id").distinct())
-    without_items = delivered_ids.join(items.select("order_id"), "order_id", "left_anti")
     parts = [
         _stack(user_checks, n, v),
-        _stack(order_checks, n, v),
+        _stack(order_item_checks, n, v),
         _named(without_buyer, "order_without_buyer", n, v, F.count(F.lit(1))),
-        _named(items, "null_item_amount", n, v, null_amount),
         _named(tables.reviews, "score_out_of_range", n, v, out_of_range),
         _named(first_payment, "paid_order_without_first_payment", n, v, F.count_if(~F.coalesce("has_first", F.lit(False)))),
-        _named(without_items, "delivered_order_without_items", n, v, F.count(F.lit(1))),
     ]
     out = parts[0]
     for part in parts[1:]:
