@@ -56,11 +56,20 @@ def source_quality(tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> Da
     """
     users, orders = tables.users, tables.orders
     n, v = "check_name", "violations"
-    user_checks = users.agg(
-        (F.count(F.lit(1)) - F.count_distinct("buyer_id")).alias("duplicate_buyer_id"),
-        F.count_if(F.col("region").isNull()).alias("null_region"),
+    # Users read once: per buyer id, its user rows and those without a region,
+    # beside its order rows (combined map-side, so a buyer with a large share of
+    # all orders sends one row per task); a NULL id matches nothing.
+    per_user = users.groupBy("buyer_id").agg(
+        F.count(F.lit(1)).alias("user_rows"),
+        F.count_if(F.col("region").isNull()).alias("null_regions"))
+    per_buyer = orders.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("buyer_order_rows"))
+    user_checks = per_user.join(per_buyer, "buyer_id", "full").agg(
+        (F.coalesce(F.sum("user_rows"), F.lit(0))
+         - F.count_if(F.col("buyer_id").isNotNull() & F.col("user_rows").isNotNull())).alias("duplicate_buyer_id"),
+        F.coalesce(F.sum("null_regions"), F.lit(0)).alias("null_region"),
+        F.coalesce(F.sum(F.when(F.col("user_rows").isNull(), F.col("buyer_order_rows"))), F.lit(0))
+        .alias("order_without_buyer"),
     )
-    without_buyer = orders.join(users.select("buyer_id"), "buyer_id", "left_anti")
     # Orders and items each read once: per order id, its order rows and whether
     # one is delivered, beside its item rows and those without an amount.  Both
     # sides come partitioned by order id, so the full join adds no shuffle; a
@@ -87,7 +96,6 @@ def source_quality(tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> Da
     parts = [
         _stack(user_checks, n, v),
         _stack(order_item_checks, n, v),
-        _named(without_buyer, "order_without_buyer", n, v, F.count(F.lit(1))),
         _named(tables.reviews, "score_out_of_range", n, v, out_of_range),
         _named(first_payment, "paid_order_without_first_payment", n, v, F.count_if(~F.coalesce("has_first", F.lit(False)))),
     ]
