@@ -60,8 +60,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_
 
     ``trusted`` holds the ids of documents known to be good.  At most
     ``max_trusted`` of them, chosen by a hash of the id, are counted; the raw
-    counts cover every document.  Half a count is added to each bucket, and
-    without trusted documents all ratios are zero.
+    counts cover every document.  Half a count is added to each bucket's trusted
+    count and to the count that its raw share would give, so buckets seen little
+    weigh little; without trusted documents all ratios are zero.
     """
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     grams = (docs.select("doc_id", _let(words(F.col("text")), lambda w: _buckets(w, buckets)).alias("buckets"))
@@ -72,8 +73,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_
         counts[row.bucket] = row.raw, row.good
     if not counts[:, 1].any():
         return np.zeros(buckets)
-    shares = (counts + 0.5) / (counts + 0.5).sum(0)
-    return np.log(shares[:, 1] / shares[:, 0])
+    raw, good = counts.T
+    return np.log((good + 0.5) / (raw * good.sum() / raw.sum() + 0.5))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, min_words: int = MIN_WORDS,
