@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
 
-# Least common multiple of 1..20.  A per-order mean score s/c becomes the
-# integer s * RATING_UNITS / c, which is exact whenever the order has at most
-# 20 rated review rows (any count dividing this number), so sums and means of
-# per-order means can be rounded without floating point error.
-RATING_UNITS = 232_792_560
+# Ten times the least common multiple of 1..20.  A per-order mean score s/c
+# becomes the integer s * RATING_UNITS / c, cut off below one unit.  It is exact
+# for up to 20 rated reviews and, for any number, whenever the mean lies on a
+# half-cent: 200 divides this number.  Sums of cut-off means fall short by less
+# than a unit each, which the final rounding makes up for.
+RATING_UNITS = 2_327_925_600
 
 _WIDE = "decimal(38,0)"
 
@@ -77,7 +78,7 @@ def rescale_score(score: Column, config: MartConfig = DEFAULT_CONFIG, integral:
 
 
 def rating_units(score_sum: Column, score_count: Column) -> Column:
-    """The mean ``score_sum / score_count`` scaled by ``RATING_UNITS``, exactly."""
+    """The mean ``score_sum / score_count`` in units of ``1 / RATING_UNITS``."""
     return integral_div(score_sum.cast(_WIDE) * F.lit(RATING_UNITS), score_count.cast(_WIDE))
 
 

@@ -103,7 +103,9 @@ def finalize(stats: DataFrame, config: MartConfig = DEFAULT_CONFIG,
              extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Derives the mart's 17 columns (after ``extra_keys``): exact ratios, rounding and defaults."""
     total = F.col("total_orders")
-    rating = round_div(F.col("rating_units"), F.col("rated_rows") * F.lit(RATING_UNITS), 2)
+    # Several means that were cut off lack up to a unit each; one mean alone is exact where it matters.
+    whole = F.col("rating_units") + F.greatest(F.col("rated_rows") - 1, F.lit(0))
+    rating = round_div(whole, F.col("rated_rows") * F.lit(RATING_UNITS), 2)
     money = "decimal(18,2)"
     return stats.select(
         *extra_keys, "user_id", "region", "first_order_ts", "last_order_ts", _lifetime(), "total_orders",
@@ -197,7 +199,7 @@ def mart_sql(scoped_sql: str) -> str:
     """DuckDB SQL of the mart over the order rows that ``scoped_sql`` selects."""
     return f"""
 SELECT user_id, region, first_order_ts, last_order_ts, lifetime, total_orders,
-  COALESCE({sql_round_div('rating_units', f'rated_rows * {RATING_UNITS}', 2)}, CAST(-1 AS DECIMAL(18,2))) AS avg_order_rating,
+  COALESCE({sql_round_div('(rating_units + GREATEST(rated_rows - 1, 0))', f'rated_rows * {RATING_UNITS}', 2)}, CAST(-1 AS DECIMAL(18,2))) AS avg_order_rating,
   num_orders_with_rating, num_canceled_orders,
   {sql_round_div('num_canceled_orders', 'total_orders', 2)} AS canceled_orders_ratio,
   CAST(total_order_costs AS DECIMAL(18,2)) AS total_order_costs,

@@ -118,7 +118,7 @@ def nearest_centroid(centroids: list[list[float]]) -> F.Column:
     return _nearest_pair(centroids)["j"].cast("int")
 
 
-def fit_segments(mart: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 200) -> tuple[DataFrame, list, list]:
+def fit_segments(mart: DataFrame, k: int = 5, seed: int = 7) -> tuple[DataFrame, list, list]:
     """Clusters mart rows into ``k`` behavioural segments.
 
     Spark's k-means|| initialises and iterates; distributed Lloyd rounds then
@@ -141,7 +141,7 @@ def fit_segments(mart: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 2
         while len(centroids) < k:  # fewer distinct points than k: start the rest anywhere
             centroids.append(list(centroids[-1]))
         previous = None
-        for _ in range(max_rounds):
+        while True:  # each round lowers the summed distance, so this ends
             cluster = nearest_centroid(centroids)
             aggs = [F.count(F.lit(1)).alias("rows"), *[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(n)]]
             if previous is not None:

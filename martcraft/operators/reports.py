@@ -390,6 +390,8 @@ def repeat_purchase_gaps(scoped: DataFrame) -> DataFrame:
     ``region_gaps`` all gaps of the region and ``share`` their ratio to four
     places.  Orders without a purchase time are left out.
 
+    Orders without a known person have no gaps: they may be several people's.
+
     Two orders on the same calendar day are less than a day apart, so the job
     never ranks single orders: it rolls orders up to one row per pair and day
     (a map-side combined count, min and max), takes each same-day neighbour as
@@ -398,7 +400,7 @@ def repeat_purchase_gaps(scoped: DataFrame) -> DataFrame:
     yields at most one row per day of the data span.
     """
     ts = F.col("order_purchase_ts")
-    days = (scoped.where(ts.isNotNull())
+    days = (scoped.where(ts.isNotNull() & F.col("user_id").isNotNull())
             .select("user_id", "region", "order_id", "order_purchase_ts").distinct()
             .groupBy("user_id", "region", F.to_date(ts).alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
@@ -424,7 +426,7 @@ def repeat_purchase_gaps_sql(scoped_sql: str) -> str:
     return f"""
 WITH o AS (
   SELECT DISTINCT user_id, region, order_id, order_purchase_ts
-  FROM ({scoped_sql}) s WHERE order_purchase_ts IS NOT NULL
+  FROM ({scoped_sql}) s WHERE order_purchase_ts IS NOT NULL AND user_id IS NOT NULL
 ), g AS (
   SELECT region,
     (epoch_us(order_purchase_ts)

@@ -29,15 +29,19 @@ Every write is committed before the log row, so a run stopped at any point is
 simply run again; a batch already in the log is skipped, so re-running a
 finished batch changes nothing.
 
-Items, reviews, payments and users are read whole at each run.  A batch
-recomputes the keys it touches from all their current rows, but a change in
-those tables for orders of untouched keys needs a full rebuild.
+Items, reviews, payments and users are read whole at each run.  Merging by load
+time starts after the newest row already merged, whatever the windows of earlier
+runs were, and ends by recomputing the keys of orders whose items, reviews or
+payments changed since the last run: reviews, for one, arrive after their order.
+A person whose accounts changed hands or region needs a full rebuild.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -54,6 +58,7 @@ from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
 _LOG_SCHEMA = "batch_id string, committed_ns long, mart_path string, regions array<string>, counts_path string"
+_THROUGH = "loaded-through-%Y%m%dT%H%M%S.%f"  # batch id of a load-time window, by its end
 _COUNTS_SCHEMA = "region string, order_count long"
 
 
@@ -135,8 +140,33 @@ class IncrementalMart:
         return (before.unionByName(increments).groupBy("region")
                 .agg(F.sum("order_count").cast("long").alias("order_count")))
 
-    def merge(self, batch_orders: DataFrame, batch_id: str) -> bool:
-        """Merges one batch of order-feed rows; returns False if it was already merged."""
+    def loaded_through(self) -> datetime | None:
+        """Load time up to which ``merge_by_load_time`` has merged the feed."""
+        return max((datetime.strptime(b, _THROUGH) for b in self.finished_batches() if b.startswith("loaded-through-")), default=None)
+
+    def child_marks(self) -> DataFrame:
+        """A checksum of the item, review and payment rows of each order."""
+        tables = (self.tables.items, self.tables.reviews, self.tables.payments)
+        rows = [t.select("order_id", (F.xxhash64(F.lit(i), *sorted(t.columns)) % 2**31).alias("mark")) for i, t in enumerate(tables)]
+        marks = reduce(DataFrame.unionByName, rows).groupBy("order_id").agg(F.sum("mark").alias("mark"))
+        return self._work_table("child_marks", marks, "marks")
+
+    def refresh_children(self, marks: DataFrame) -> None:
+        """Recomputes the keys of orders whose checksum in ``marks`` is not the stored one, then stores ``marks``."""
+        name = f"{self.prefix}_child_marks"
+        if self.store.exists(name):
+            before = self.store.read(name).select("order_id", F.col("mark").alias("old"))
+            changed = marks.join(before, "order_id", "full").where(~F.col("mark").eqNullSafe(F.col("old"))).select("order_id")
+            if not changed.isEmpty():
+                nothing = self.store.spark.createDataFrame([], MARKET_ORDERS)
+                self.merge(nothing, f"children-{uuid.uuid4().hex}", changed)
+        self.store.write(name, marks)
+
+    def merge(self, batch_orders: DataFrame, batch_id: str, changed_orders: DataFrame | None = None) -> bool:
+        """Merges one batch of order-feed rows; returns False if it was already merged.
+
+        Keys with an order in ``changed_orders`` (``order_id``) are recomputed too.
+        """
         log = self._log()
         finished = {r["batch_id"] for r in log}
         if batch_id in finished:
@@ -160,6 +190,10 @@ class IncrementalMart:
             everything = tables.with_orders(all_feed)
             touched = touched.unionByName(
                 status_matched_pairs(everything, config).where(F.col("region").isin(*entering)).select("user_id", "region"))
+        if changed_orders is not None:
+            rows = filter_by_keys(all_feed, changed_orders, "order_id")
+            touched = touched.unionByName(
+                status_matched_pairs(tables.with_orders(rows), config).where(F.col("region").isin(*kept_regions)).select("user_id", "region"))
         touched = self._work_table("touched", touched.distinct(), batch_id)
 
         buyers = _key_filter(tables.users, touched, "left_semi").select("buyer_id").distinct()
@@ -206,9 +240,18 @@ def loaded_batches(orders_with_load_time: DataFrame, months: int = 3) -> list[tu
 
 
 def merge_by_load_time(mart: IncrementalMart, orders_with_load_time: DataFrame, months: int = 3) -> DataFrame:
-    """Merges the feed window by window of load time; finished windows are skipped."""
-    loaded = F.col("loaded_ts")
-    for lo, hi in loaded_batches(orders_with_load_time, months):
+    """Merges all feed rows loaded after those merged before, window by window of load time.
+
+    The last window ends at the newest row, so rows that are loaded later into
+    the same months are merged by the next run.
+    """
+    loaded, through = F.col("loaded_ts"), mart.loaded_through()
+    fresh = orders_with_load_time if through is None else orders_with_load_time.where(loaded > F.lit(through).cast("timestamp_ntz"))
+    marks = mart.child_marks()
+    newest = fresh.agg(F.max(loaded)).first()[0]
+    for lo, hi in loaded_batches(fresh, months):
         window = (loaded >= F.lit(lo).cast("timestamp_ntz")) & (loaded < F.lit(hi).cast("timestamp_ntz"))
-        mart.merge(orders_with_load_time.where(window), f"loaded {lo} .. {hi}")
+        end = min(newest, datetime.fromisoformat(hi) - timedelta(microseconds=1))
+        mart.merge(fresh.where(window & (loaded <= F.lit(newest).cast("timestamp_ntz"))), end.strftime(_THROUGH))
+    mart.refresh_children(marks)
     return mart.current()

@@ -54,6 +54,8 @@ class RawTables:
 
 
 def load_raw_tables(spark: SparkSession, root: str) -> RawTables:
+    """The tables under ``root``; an ``InputSchemaError`` if one lacks a column or has it with another type."""
+    _stop_on_mismatch(_schema_rows(spark, root, ("users", "market_orders", "order_items", "order_reviews", "order_payments")))
     return RawTables(
         users=read_declared(spark, root, "users", schemas.USERS),
         orders=read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS),
@@ -73,17 +75,22 @@ def input_schema_check(spark: SparkSession, root: str) -> DataFrame:
     Only Parquet footers are read.  Extra columns are ignored; a missing column
     has a NULL ``found_type``.
     """
+    return spark.createDataFrame(
+        _schema_rows(spark, root, tuple(schemas.RAW_SCHEMAS)),
+        "table_name string, column_name string, expected_type string, found_type string, ok boolean",
+    )
+
+
+def _schema_rows(spark: SparkSession, root: str, names: tuple[str, ...]) -> list[tuple]:
     rows = []
-    for name, schema in schemas.RAW_SCHEMAS.items():
+    for name in names:
+        schema = schemas.RAW_SCHEMAS[name]
         found = {f.name: f.dataType.simpleString() for f in read_whole(spark, root, name).schema.fields}
         for field in schema.fields:
             expected = field.dataType.simpleString()
             got = found.get(field.name)
             rows.append((name, field.name, expected, got, got == expected))
-    return spark.createDataFrame(
-        rows,
-        "table_name string, column_name string, expected_type string, found_type string, ok boolean",
-    )
+    return rows
 
 
 class InputSchemaError(ValueError):
@@ -92,7 +99,10 @@ class InputSchemaError(ValueError):
 
 def require_input_schema(spark: SparkSession, root: str) -> None:
     """Stops before any mart work when a raw table does not match its schema."""
-    bad = [r for r in input_schema_check(spark, root).collect() if not r.ok]
-    if bad:
-        detail = ", ".join(f"{r.table_name}.{r.column_name}: want {r.expected_type}, found {r.found_type}" for r in bad)
+    _stop_on_mismatch(_schema_rows(spark, root, tuple(schemas.RAW_SCHEMAS)))
+
+
+def _stop_on_mismatch(rows: list[tuple]) -> None:
+    detail = ", ".join(f"{table}.{column}: want {want}, found {found}" for table, column, want, found, ok in rows if not ok)
+    if detail:
         raise InputSchemaError(detail)

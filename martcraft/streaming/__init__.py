@@ -5,11 +5,12 @@ from martcraft.streaming.state_streams import (
     QUALITY_TABLE,
     RANKING_TABLE,
     await_query,
+    run_to_end,
     start_quality_stream,
     start_region_ranking_stream,
 )
 
 __all__ = [
-    "QUALITY_TABLE", "RANKING_TABLE", "STREAM_OUTPUTS", "await_query", "publish", "run_mart_stream",
+    "QUALITY_TABLE", "RANKING_TABLE", "STREAM_OUTPUTS", "await_query", "publish", "run_mart_stream", "run_to_end",
     "start_mart_stream", "start_quality_stream", "start_region_ranking_stream", "stream_merger",
 ]

@@ -1,7 +1,7 @@
 """Structured Streaming over the order feed: the mart and its reports kept current.
 
 The feed is read with ``readStream`` from a folder where loaders drop Parquet
-files; files are taken in arrival order, ``max_files`` per micro-batch.  Each
+files; files are taken in arrival order, at most ``max_files`` per micro-batch if set.  Each
 micro-batch goes through ``foreachBatch`` into ``IncrementalMart.merge`` keyed
 by the micro-batch id: Spark replays an unfinished micro-batch with the same id
 and the same files after a restart, and the merge log turns a replay of a
@@ -27,7 +27,7 @@ from martcraft.plans.incremental import IncrementalMart
 from martcraft.plans.pipeline import reports_on
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
-from martcraft.streaming.state_streams import read_feed
+from martcraft.streaming.state_streams import read_feed, run_to_end
 
 STREAM_OUTPUTS = ("segment_report", "region_stats_report", "first_month_cohorts_report", "top_customers_report")
 
@@ -45,7 +45,7 @@ def stream_merger(store: TableStore, tables: RawTables, config: MartConfig = DEF
 
 
 def start_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, store: TableStore,
-                      checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int = 2,
+                      checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int | None = None,
                       run_once: bool = True, name: str = "feed") -> StreamingQuery:
     """Starts the stream; with ``run_once`` it stops after the files present now.
 
@@ -65,11 +65,8 @@ def start_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, sto
 
 
 def run_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, store: TableStore,
-                    checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int = 2,
+                    checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int | None = None,
                     name: str = "feed") -> IncrementalMart:
     """Processes every file now in ``feed_dir``, returns the stream's merge state when done."""
-    query = start_mart_stream(spark, feed_dir, tables, store, checkpoint, config, max_files, True, name)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(lambda: start_mart_stream(spark, feed_dir, tables, store, checkpoint, config, max_files, True, name))
     return stream_merger(store, tables, config, name)

@@ -14,6 +14,9 @@ assembled and stored as a new version of the output table.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +33,12 @@ RANKING_TABLE = "region_order_ranking"
 QUALITY_TABLE = "source_quality_report"
 
 
-def read_feed(spark: SparkSession, feed_dir: str, max_files: int = 2) -> DataFrame:
-    """The order feed as a stream of Parquet files, oldest first."""
-    return (spark.readStream.schema(schemas.MARKET_ORDERS_LOADED)
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(feed_dir))
+def read_feed(spark: SparkSession, feed_dir: str, max_files: int | None = None) -> DataFrame:
+    """The order feed as a stream of Parquet files, oldest first; all new files at once unless ``max_files`` is set."""
+    reader = spark.readStream.schema(schemas.MARKET_ORDERS_LOADED)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(feed_dir)
 
 
 def region_order_counts(feed: DataFrame, users: DataFrame, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -98,7 +102,7 @@ def assemble_quality(spark: SparkSession, measures: dict[str, int], whole: dict[
 
 
 def start_region_ranking_stream(spark: SparkSession, feed_dir: str, tables: RawTables, store: TableStore,
-                                checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int = 2,
+                                checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int | None = None,
                                 run_once: bool = True) -> StreamingQuery:
     counts = region_order_counts(read_feed(spark, feed_dir, max_files), tables.users, config)
 
@@ -111,7 +115,7 @@ def start_region_ranking_stream(spark: SparkSession, feed_dir: str, tables: RawT
 
 
 def start_quality_stream(spark: SparkSession, feed_dir: str, tables: RawTables, store: TableStore,
-                         checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int = 2,
+                         checkpoint: str, config: MartConfig = DEFAULT_CONFIG, max_files: int | None = None,
                          run_once: bool = True) -> StreamingQuery:
     """Checks on tables read whole are evaluated when the stream starts."""
     whole = whole_table_checks(tables, config)
@@ -126,6 +130,24 @@ def start_quality_stream(spark: SparkSession, feed_dir: str, tables: RawTables,
     return writer.start()
 
 
+_ONE_RUN = threading.Lock()
+
+
+def run_to_end(start: Callable[[], StreamingQuery]) -> None:
+    """Runs a stream until a run finds no new rows.
+
+    Starting a stream stops a run of it that is still active, which then ends
+    without an error.  So callers in one process take turns, and a run that was
+    stopped early is followed by another that takes up the rest.
+    """
+    with _ONE_RUN:
+        while True:
+            query = start()
+            await_query(query)
+            if not any(p["numInputRows"] for p in query.recentProgress):
+                return
+
+
 def await_query(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

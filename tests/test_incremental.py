@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from martcraft import schemas
@@ -42,3 +44,16 @@ def test_stop_after_feed_write_then_resume(spark, data_dir, store):
     store.write(merger.feed_table, first.select(*schemas.MARKET_ORDERS.fieldNames()), part="abandoned batch")
     assert merger.finished_batches() == set()
     assert _rows(merge_by_load_time(merger, feed, 12)) == _rows(features.user_features(tables))
+
+
+def test_growing_feed_other_windows_and_late_reviews(spark, data_dir, store):
+    root = str(data_dir / "sf0.001")
+    tables = load_raw_tables(spark, root)
+    feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
+    middle = F.lit("2024-02-10 00:00:00").cast("timestamp_ntz")  # inside a window of any length
+    early = IncrementalMart(store, replace(tables, reviews=tables.reviews.where("order_id % 3 > 0")))
+    merge_by_load_time(early, feed.where(F.col("loaded_ts") < middle), months=24)
+    late = IncrementalMart(store, tables)
+    want = _rows(features.user_features(tables))
+    assert _rows(merge_by_load_time(late, feed, months=12)) == want
+    assert all(":" not in b for b in late.finished_batches())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
 from martcraft import schemas
@@ -49,3 +51,18 @@ def test_stream_restarts_and_ends_at_batch_results(spark, data_dir, store, tmp_p
     assert _rows(store.read("region_stats_report")) == _rows(reports.region_stats(mart))
     assert _rows(store.read("first_month_cohorts_report")) == _rows(reports.first_order_cohorts(mart))
     assert _rows(store.read("top_customers_report")) == _rows(reports.top_customers(mart))
+
+
+def test_overlapping_calls_both_see_the_whole_feed(spark, data_dir, store, tmp_path):
+    root = str(data_dir / "odd")
+    tables = load_raw_tables(spark, root)
+    feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
+    landing = str(tmp_path / "landing")
+    _land(feed, loaded_batches(feed, 12), landing)
+
+    def call(_):
+        return _rows(run_mart_stream(spark, landing, tables, store, str(tmp_path / "checkpoint"), max_files=1).current())
+
+    with ThreadPoolExecutor(2) as pool:
+        first, second = pool.map(call, range(2))
+    assert first == second == _rows(features.user_features(tables))
