@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -105,6 +106,11 @@ class Codec:
         return b"".join(map(self.pieces.texts.__getitem__, ids)).decode(errors="replace")[1:]
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that few token lists are held as Python numbers at a time."""
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``token_ids``, an empty array for a null or empty text.
 
@@ -118,7 +124,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def of_batches(batches):
         codec = Codec(pieces.value)
-        for batch in batches:
+        for batch in _small(batches):
             ids = pa.array([codec.encode(t or "") for t in batch.column(place).to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
 
@@ -133,7 +139,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def of_batches(batches):
         codec = Codec(pieces.value)
-        for batch in batches:
+        for batch in _small(batches):
             texts = pa.array([codec.decode(ids or []) for ids in batch.column(place).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 

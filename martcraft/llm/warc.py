@@ -27,9 +27,12 @@ _RECORD = "record_id string, payload_bytes bigint, payload_digest string, record
 
 def _dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary learned from some pages; empty if they are too few or too small."""
-    rows = pages.select("page_id", "payload").where(F.length("payload") > 0).select(
-        F.xxhash64("page_id").alias("order"), F.substring("payload", 1, SAMPLE_BYTES // SAMPLE_PAGES).alias("payload"))
-    sample = [bytes(r.payload) for r in rows.orderBy("order", "payload").limit(SAMPLE_PAGES).collect()]
+    filled = pages.where(F.length("payload") > 0)
+    # The ids are chosen first, so that tasks do not each send their best payloads.
+    chosen = filled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    rows = filled.join(F.broadcast(chosen), "page_id", "left_semi").select(
+        F.substring("payload", 1, SAMPLE_BYTES // SAMPLE_PAGES).alias("payload"))
+    sample = [bytes(r.payload) for r in rows.limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
     except zstandard.ZstdError:
