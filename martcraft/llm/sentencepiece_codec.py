@@ -13,10 +13,13 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +28,10 @@ from martcraft.llm.shared import load
 
 _SPACE = "▁"  # stands for a space in pieces
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}\\n\\t]+|{_SPACE}+|[\\n\\t]")
-_CACHED = 300_000
+_CACHED = 500_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Pieces:
     """A piece table: the id and merge rank of each piece, and the ids of single bytes."""
 
@@ -78,8 +81,8 @@ class Pieces:
         return tuple(found)
 
 
-class Codec:
-    """Encodes and decodes texts with a bounded memory of words."""
+class Encoder:
+    """Encodes texts with a bounded memory of words."""
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.words = pieces, {}
@@ -102,8 +105,19 @@ class Codec:
             known[word] = self.pieces.of_word(word)
         return list(chain.from_iterable(map(known.__getitem__, words)))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.pieces.texts.__getitem__, ids)).decode(errors="replace")[1:]
+
+@lru_cache(1)
+def _encoder(pieces: Pieces) -> Encoder:
+    """One encoder for all tasks of a worker, which keeps its words between them."""
+    return Encoder(pieces)
+
+
+def _decoded(ids: pa.ListArray, texts: pa.Array) -> list[str]:
+    """The texts of lists of ids: piece texts are looked up and joined as whole columns."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    offsets = pa.array(np.append(0, ends), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, texts.take(ids.flatten())), pa.scalar(b"", pa.binary()))
+    return [text.decode(errors="replace")[1:] for text in joined.to_pylist()]
 
 
 def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -123,9 +137,9 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     place = docs.columns.index("text")
 
     def of_batches(batches):
-        codec = Codec(pieces.value)
+        encoder = _encoder(pieces.value)
         for batch in _small(batches):
-            ids = pa.array([codec.encode(t or "") for t in batch.column(place).to_pylist()], pa.list_(pa.int32()))
+            ids = pa.array([encoder.encode(t or "") for t in batch.column(place).to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
 
     return docs.mapInArrow(of_batches, docs.withColumn("token_ids", F.array().cast("array<int>")).schema)
@@ -138,9 +152,9 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     place = encoded.columns.index("token_ids")
 
     def of_batches(batches):
-        codec = Codec(pieces.value)
+        table = pa.array(pieces.value.texts, pa.binary())
         for batch in _small(batches):
-            texts = pa.array([codec.decode(ids or []) for ids in batch.column(place).to_pylist()], pa.string())
+            texts = pa.array(_decoded(batch.column(place), table), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(of_batches, encoded.withColumn("decoded", F.lit("")).schema)
