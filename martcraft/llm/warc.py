@@ -8,6 +8,7 @@ with equal payloads are stored once: the others refer to that record.
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 from collections.abc import Iterator
 
@@ -116,8 +117,6 @@ def _parsed(record: bytes) -> tuple:
     declared = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), -1)
     digest, kind = headers["warc-payload-digest"].removeprefix("sha1:"), headers["warc-type"]
     if kind == "response":
-        import hashlib
-
         if declared != len(payload) or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"payload of WARC record {headers['warc-record-id']} is not what its headers say")
     named = {k: headers[k].removeprefix("<urn:page:").removesuffix(">") for k in ("warc-record-id", "warc-refers-to") if k in headers}
