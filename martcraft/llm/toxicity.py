@@ -6,11 +6,13 @@ inform each other.  Later models are trained on out-of-fold probabilities:
 those an earlier model gave to rows it had not learned from.
 
 Features are whole words and their first four and five letters, which also
-catch inflected and newly composed forms of a known word.
+catch inflected and newly composed forms of a known word.  They count by their
+share of a text's words: a long harmless text may hold a suspect word by chance.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +27,8 @@ MAX_LABELLED = 20_000
 FEATURES = 2_000
 FOLDS = 3
 THRESHOLD = 0.5
+#: One in so many words gives a feature the value 1.
+WORDS_PER_UNIT = 50
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„…"
 _CACHED_WORDS = 500_000
 
@@ -43,12 +47,34 @@ class Chain:
     index: dict[str, int]
     weights: tuple[np.ndarray, ...]
 
-    def probabilities(self, found: np.ndarray) -> list[float]:
-        """One probability per category for a text with the features ``found``."""
-        known: list[float] = []
-        for w in self.weights:
-            x = w[found].sum() + np.dot(w[len(self.index):-1], known) + w[-1]
-            known.append(float(_sigmoid(x)))
+
+class _WordWeights(dict):
+    """One model's weight of each word met so far: the sum over the word's features."""
+
+    def __init__(self, index: dict[str, int], weights: np.ndarray):
+        super().__init__()
+        self.known = {feature: float(weights[i]) for feature, i in index.items()}
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        weight = self[word] = sum(self.known.get(f, 0.0) for f in word_features(word))
+        return weight
+
+
+class _Scorer:
+    """Applies a chain to texts."""
+
+    def __init__(self, chain: Chain):
+        size = len(chain.index)
+        self.models = [(_WordWeights(chain.index, w), w[size:-1], w[-1]) for w in chain.weights]
+
+    def probabilities(self, text: str) -> list[float]:
+        """One probability per category."""
+        words, known = text.split(), []
+        for own, earlier, constant in self.models:
+            value = WORDS_PER_UNIT * sum(map(own.__getitem__, words)) / max(1, len(words))
+            known.append(float(_sigmoid(value + np.dot(earlier, known) + constant)))
         return known
 
 
@@ -56,65 +82,67 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(rows: np.ndarray, cols: np.ndarray, more: np.ndarray, target: np.ndarray, features: int,
+def _fit(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, more: np.ndarray, target: np.ndarray, features: int,
          steps: int = 250, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression on sparse 0/1 features and the dense columns ``more``, by Adam."""
+    """Logistic regression on the sparse features ``values`` and the dense columns ``more``, by Adam."""
     n, dense = len(target), np.column_stack([more, np.ones(len(target))])
     w = np.zeros(features + dense.shape[1])
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        x = np.bincount(rows, w[cols], n) + dense @ w[features:]
+        x = np.bincount(rows, values * w[cols], n) + dense @ w[features:]
         error = (_sigmoid(x) - target) / n
-        slope = np.concatenate([np.bincount(cols, error[rows], features), error @ dense]) + decay * w
+        slope = np.concatenate([np.bincount(cols, values * error[rows], features), error @ dense]) + decay * w
         slope[-1] -= decay * w[-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w = w - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return w
 
 
-def _fit_chain(found: list[np.ndarray], targets: np.ndarray, features: int, folds: int) -> tuple[np.ndarray, ...]:
-    rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    cols = np.concatenate(found).astype(int) if found else np.zeros(0, int)
-    fold, known, weights = np.arange(len(found)) % folds, np.zeros((len(found), 0)), []
+def _fit_chain(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, targets: np.ndarray, features: int,
+               folds: int) -> tuple[np.ndarray, ...]:
+    """A model per column of ``targets``; feature ``cols[i]`` of text ``rows[i]`` is ``values[i]``."""
+    n = len(targets)
+    fold, known, weights = np.arange(n) % folds, np.zeros((n, 0)), []
     for target in targets.T:
-        weights.append(_fit(rows, cols, known, target, features))
-        unseen = np.zeros(len(found))
+        weights.append(_fit(rows, cols, values, known, target, features))
+        if len(weights) == targets.shape[1]:
+            break  # no later model needs the last one's probabilities
+        unseen = np.zeros(n)
         for k in range(folds):
             train, place = fold != k, np.cumsum(fold != k) - 1
             if not train.any():
                 continue
             own = train[rows]
-            w = _fit(place[rows[own]], cols[own], known[train], target[train], features)
-            x = np.bincount(rows, w[cols], len(found)) + known @ w[features:-1] + w[-1]
+            w = _fit(place[rows[own]], cols[own], values[own], known[train], target[train], features)
+            x = np.bincount(rows, values * w[cols], n) + known @ w[features:-1] + w[-1]
             unseen[~train] = _sigmoid(x)[~train]
         known = np.column_stack([known, unseen])
     return tuple(weights)
 
 
 def _with_features(docs: DataFrame, keep: dict[str, int] | None = None) -> DataFrame:
-    """``doc_id`` and the distinct features of each text: names, or positions in ``keep``."""
+    """``doc_id``, the features of each text (names, or positions in ``keep``) and their values."""
+    kind = "string" if keep is None else "int"
 
     def of_batches(batches):
-        cache: dict[str, tuple] = {}
         for batch in batches:
-            out = []
+            found, values = [], []
             for text in batch.column(1).to_pylist():
-                mine: set = set()
-                for word in set((text or "").split()):
-                    if (own := cache.get(word)) is None:
-                        if len(cache) >= _CACHED_WORDS:
-                            cache.clear()
-                        own = word_features(word)
-                        own = cache[word] = own if keep is None else tuple(keep[f] for f in own if f in keep)
-                    if own:
-                        mine.update(own)
-                out.append(sorted(mine))
-            kind = pa.list_(pa.string() if keep is None else pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["doc_id", "found"])
+                mine: Counter = Counter()
+                words = (text or "").split()
+                for word, times in Counter(words).items():
+                    for feature in word_features(word):
+                        if keep is None or feature in keep:
+                            mine[feature if keep is None else keep[feature]] += times
+                found.append(list(mine))
+                values.append([WORDS_PER_UNIT * times / len(words) for times in mine.values()])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(found, pa.list_(pa.string() if keep is None else pa.int32())),
+                 pa.array(values, pa.list_(pa.float64()))], ["doc_id", "found", "values"])
 
     source = docs.select("doc_id", "text")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(of_batches, f"doc_id {kind}, found array<{'string' if keep is None else 'int'}>")
+    return source.mapInArrow(of_batches, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, "
+                                         f"found array<{kind}>, values array<double>")
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], max_labelled: int = MAX_LABELLED,
@@ -139,26 +167,30 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], max_l
                                      for c, s in zip(categories, shares)))
     best = counts.orderBy(apart.desc(), "feature").limit(features).select("feature").collect()
     index = {r.feature: i for i, r in enumerate(best)}
-    rows = (_with_features(texts, index).join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").collect())
-    found = [np.array(r.found, int) for r in rows]
-    targets = np.array([[r[c] for c in categories] for r in rows], float).reshape(-1, len(categories))
-    return Chain(categories, index, _fit_chain(found, targets, len(index), folds))
+    learned = (_with_features(texts, index).join(F.broadcast(chosen), "doc_id")
+               .orderBy(F.xxhash64("doc_id"), "doc_id").select("found", "values", *categories).toArrow())
+    found, values = (pa.concat_arrays(learned[c].chunks or [pa.array([], learned[c].type)]) for c in ("found", "values"))
+    rows = np.repeat(np.arange(len(learned)), found.value_lengths().to_numpy(zero_copy_only=False).astype(int))
+    targets = np.column_stack([learned[c].to_numpy().astype(float) for c in categories])
+    return Chain(categories, index, _fit_chain(rows, found.flatten().to_numpy().astype(int), values.flatten().to_numpy(),
+                                               targets, len(index), folds))
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """``doc_id`` and one probability column per category, named ``p_<category>``."""
-    found = _with_features(docs, chain.index)
     names = [f"p_{c}" for c in chain.categories]
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def of_batches(batches):
+        scorer = _Scorer(shared.value)
         for batch in batches:
-            rows = [chain.probabilities(np.array(x, int)) for x in batch.column(1).to_pylist()]
+            rows = [scorer.probabilities(t or "") for t in batch.column(1).to_pylist()]
             values = np.array(rows, float).reshape(-1, len(names))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, values.T)], ["doc_id", *names])
 
-    kind = found.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(of_batches, ", ".join([f"doc_id {kind}", *(f"{n} double" for n in names)]))
+    source = docs.select("doc_id", "text")
+    kind = source.schema["doc_id"].dataType.simpleString()
+    return source.mapInArrow(of_batches, ", ".join([f"doc_id {kind}", *(f"{n} double" for n in names)]))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ def test_copied_and_changed_questions_are_leaks_but_mixed_values_are_not(spark):
 def test_chain_finds_toxic_texts_it_has_not_seen(spark):
     # "grubba" and "slorp" stand for abusive words.
     texts = [" ".join(f"w{(i * k) % 61}" for i in range(1, 30)) + (f" grubba{k % 7} slorp" if k % 5 == 0 else "") for k in range(1, 400)]
-    docs = corpus.documents(spark, texts + corpus.odd_texts())
+    long_text = " ".join(texts[1:4] * 20) + " slorp"  # one such word among very many is no insult
+    docs = corpus.documents(spark, texts + corpus.odd_texts() + [long_text])
     labels = spark.createDataFrame([(k - 1, int(k % 5 == 0), 1) for k in range(1, 250)] + [(300, None, 1)], "doc_id bigint, toxic int, quality int")
     rows = {r.doc_id: r.toxic for r in toxicity.judge(docs, labels).collect()}
     assert len(rows) == docs.count()
