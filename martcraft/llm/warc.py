@@ -21,6 +21,8 @@ from martcraft.llm.shared import load, new_folder
 
 #: Pages the dictionary is trained on, and the bytes taken of all of them together.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 8 << 20, 64 << 10
+#: Compressed size at which an archive is closed and the next begun; bounds what a reader holds.
+ARCHIVE_BYTES = 32 << 20
 _DICTIONARY_FRAME, _EMPTY_FRAME = 0x184D2A5D, 0x184D2A50  # skippable frames' magic numbers
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "record_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string, url string, payload binary"
@@ -56,32 +58,37 @@ def _record(page_id, url: str | None, payload: bytes, digest: str, response_id)
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
+def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Writes a record for each row ``page_id, url, html`` to archives in ``folder``.
 
     Of rows with equal payloads the one with the largest ``page_id`` is the
     response.  A null page is an empty one; a null ``url`` is written as empty,
-    a null id as ``None``.  Each Spark partition becomes one archive.
+    a null id as ``None``.  An archive is closed once it holds ``archive_bytes``,
+    so archives stay small however many pages a task gets.
     """
     bodies = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha1("payload"))
     dictionary = _dictionary(bodies)
     responses = bodies.groupBy("digest").agg(F.max("page_id").alias("response_id"))
 
     def compress(batches):
-        yield pa.RecordBatch.from_arrays([pa.array([struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary])], ["frame"])
+        opening = struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+        archive = bytearray(opening)
         for batch in batches:
-            frames = []
             for page_id, url, payload, digest, response_id in zip(*(c.to_pylist() for c in batch.columns)):
                 digest = base64.b32encode(bytes.fromhex(digest)).decode()
-                frames.append(packer.compress(_record(page_id, url, payload, digest, response_id)))
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
-
-    frames = bodies.join(responses, "digest").select("page_id", "url", "payload", "digest", "response_id").mapInArrow(compress, "frame binary")
-    # Spark's text writer puts bytes out unchanged on any file system.  It ends each row with
-    # a separator, for which an empty skippable frame serves: readers pass over it.
+                archive += packer.compress(_record(page_id, url, payload, digest, response_id))
+                if len(archive) >= archive_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)])], ["archive"])
+                    archive = bytearray(opening)
+        if len(archive) > len(opening):
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)])], ["archive"])
+
+    archives = bodies.join(responses, "digest").select("page_id", "url", "payload", "digest", "response_id").mapInArrow(compress, "archive binary")
+    # Spark's text writer puts bytes out unchanged on any file system, here one row a file.  It ends
+    # each row with a separator, for which an empty skippable frame serves: readers pass over it.
     separator = struct.pack("<II", _EMPTY_FRAME, 0).decode()
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", separator).text(folder)
+    archives.select(F.col("archive").cast("string")).write.options(lineSep=separator, maxRecordsPerFile=1).text(folder)
 
 
 def _frames(archive: bytes) -> Iterator[tuple[int | None, bytes]]:

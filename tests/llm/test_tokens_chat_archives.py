@@ -59,7 +59,8 @@ def test_conversations_are_restored_from_their_windows(spark):
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://a.test/{i}\r\nx", "<p>" + "text " * (i % 50) + "</p>") for i in range(300)] + [(900, None, None), (901, "u", ""), (902, "u", "é\x00\r\n\r\n")]
     folder = str(tmp_path / "archives")
-    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3), folder)
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3), folder, archive_bytes=2_000)
+    assert len(list((tmp_path / "archives").glob("part-*"))) > 3
     rows = {int(r.record_id): r for r in warc.read_archives(spark, folder).collect()}
     assert len(rows) == len(pages)
     newest = {h or "": i for i, _, h in pages}
