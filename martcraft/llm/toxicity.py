@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain as joined
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +32,21 @@ THRESHOLD = 0.5
 #: One in so many words gives a feature the value 1.
 WORDS_PER_UNIT = 50
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„…"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 
 
 def word_features(word: str) -> tuple[str, ...]:
     """``word`` in lower case without outer punctuation, and its beginnings marked ``*``."""
     word = word.lower().strip(_PUNCTUATION)
-    return (word, *(f"{word[:n]}*" for n in (4, 5) if len(word) >= n)) if word else ()
+    if len(word) >= 5:
+        return word, word[:4] + "*", word[:5] + "*"
+    return (word, word + "*") if len(word) == 4 else (word,) if word else ()
 
 
-@dataclass(frozen=True)
+_remembered_features = lru_cache(_CACHED_WORDS)(word_features)
+
+
+@dataclass(frozen=True, eq=False)
 class Chain:
     """Weights of each category's model: words, then earlier categories, then a constant."""
 
@@ -49,35 +56,45 @@ class Chain:
 
 
 class _WordWeights(dict):
-    """One model's weight of each word met so far: the sum over the word's features."""
+    """Each model's weight of each word met so far: the sum over the word's features."""
 
-    def __init__(self, index: dict[str, int], weights: np.ndarray):
+    def __init__(self, chain: Chain):
         super().__init__()
-        self.known = {feature: float(weights[i]) for feature, i in index.items()}
+        columns = np.column_stack([w[:len(chain.index)] for w in chain.weights]).tolist()
+        self.known = {feature: tuple(columns[i]) for feature, i in chain.index.items()}
+        self.none = (0.0,) * len(chain.weights)
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[float, ...]:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        weight = self[word] = sum(self.known.get(f, 0.0) for f in word_features(word))
-        return weight
+        found = [self.known[f] for f in word_features(word) if f in self.known]
+        weights = self[word] = tuple(map(sum, zip(*found))) if found else self.none
+        return weights
 
 
 class _Scorer:
     """Applies a chain to texts."""
 
     def __init__(self, chain: Chain):
-        size = len(chain.index)
-        self.models = [(_WordWeights(chain.index, w), w[size:-1], w[-1]) for w in chain.weights]
+        self.words = _WordWeights(chain)
+        self.models = [(w[len(chain.index):-1], w[-1]) for w in chain.weights]
 
     def probabilities(self, text: str) -> list[float]:
         """One probability per category."""
         words, known = text.split(), []
-        for own, earlier, constant in self.models:
-            value = WORDS_PER_UNIT * sum(map(own.__getitem__, words)) / max(1, len(words))
+        weights = np.fromiter(joined.from_iterable(map(self.words.__getitem__, words)), float).reshape(-1, len(self.models))
+        for total, (earlier, constant) in zip(weights.sum(0), self.models):
+            value = WORDS_PER_UNIT * total / max(1, len(words))
             known.append(float(_sigmoid(value + np.dot(earlier, known) + constant)))
         return known
 
 
+@lru_cache(1)
+def _scorer(chain: Chain) -> _Scorer:
+    """One scorer for all tasks of a worker, which keeps its words between them."""
+    return _Scorer(chain)
+
+
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -131,7 +148,7 @@ def _with_features(docs: DataFrame, keep: dict[str, int] | None = None) -> DataF
                 mine: Counter = Counter()
                 words = (text or "").split()
                 for word, times in Counter(words).items():
-                    for feature in word_features(word):
+                    for feature in _remembered_features(word):
                         if keep is None or feature in keep:
                             mine[feature if keep is None else keep[feature]] += times
                 found.append(list(mine))
@@ -167,8 +184,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], max_l
                                      for c, s in zip(categories, shares)))
     best = counts.orderBy(apart.desc(), "feature").limit(features).select("feature").collect()
     index = {r.feature: i for i, r in enumerate(best)}
+    # Sorted here, as Spark would read the texts twice to sort them.
     learned = (_with_features(texts, index).join(F.broadcast(chosen), "doc_id")
-               .orderBy(F.xxhash64("doc_id"), "doc_id").select("found", "values", *categories).toArrow())
+               .select(F.xxhash64("doc_id").alias("order"), "found", "values", *categories).toArrow().sort_by("order"))
     found, values = (pa.concat_arrays(learned[c].chunks or [pa.array([], learned[c].type)]) for c in ("found", "values"))
     rows = np.repeat(np.arange(len(learned)), found.value_lengths().to_numpy(zero_copy_only=False).astype(int))
     targets = np.column_stack([learned[c].to_numpy().astype(float) for c in categories])
@@ -182,7 +200,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def of_batches(batches):
-        scorer = _Scorer(shared.value)
+        scorer = _scorer(shared.value)
         for batch in batches:
             rows = [scorer.probabilities(t or "") for t in batch.column(1).to_pylist()]
             values = np.array(rows, float).reshape(-1, len(names))
