@@ -43,7 +43,9 @@ def word_features(word: str) -> tuple[str, ...]:
     return (word, word + "*") if len(word) == 4 else (word,) if word else ()
 
 
-_remembered_features = lru_cache(_CACHED_WORDS)(word_features)
+@lru_cache(_CACHED_WORDS)
+def _remembered_features(word: str) -> tuple[str, ...]:
+    return word_features(word)
 
 
 @dataclass(frozen=True, eq=False)
