@@ -3,9 +3,11 @@
 Words belong to classes; the probability of a text is the product of
 class-to-class transitions and of each word within its class.  Exchange
 clustering finds the classes of the most frequent words: each word moves to the
-class that raises the likelihood of the corpus most, until none moves.  All
-other words share one class.  Spark counts words and class members' bigrams over
-the whole corpus; the exchange itself works on a bigram matrix of fixed size.
+class that raises the likelihood of the corpus most, until none moves.  Spark
+then counts how often each further word follows and precedes these classes, and
+the tasks move every word that is not too rare to its best class.  Words too rare
+to tell, and unseen ones, share one class.  Transitions between classes are
+counted over the whole corpus once all words have theirs.
 """
 
 from __future__ import annotations
@@ -20,13 +22,17 @@ from pyspark.sql import functions as F
 
 from martcraft.llm.shared import load, stored
 
+#: Words that the exchange moves against each other; further words join its classes one by one.
 CLUSTERED_WORDS = 1_000
 CLASSES = 32
+#: A word seen less often says too little about its class.
+MIN_COUNT = 5
 #: Words whose counts go to every task.  Counts of all others are joined.
 COMMON_WORDS = 50_000
 ADDED = 0.1  # added to each count
 _END = ""  # the token after the last word; no word is empty
 _COUNTED = 500_000
+_ASSIGNED = 2_000  # words compared with all classes at a time
 
 
 def tokens(text: str | None) -> list[str]:
@@ -79,6 +85,21 @@ def _xlogx(x):
     return x * np.log(np.maximum(x, 1))
 
 
+def _gains(table, out, into, after, before, same, right, left):
+    """What the likelihood gains by a word in each class, for one word or a row per word.
+
+    ``table`` holds the transitions between classes without the word, ``out`` and
+    ``into`` their totals by class.  ``after`` and ``before`` are the word's
+    transitions to and from each class, ``same`` those to itself, ``right`` and
+    ``left`` all of them.  Row c and column c of the table change for class c.
+    """
+    rows = _xlogx(table + after[..., None, :]).sum(-1) - _xlogx(table).sum(-1)
+    columns = _xlogx(table + before[..., :, None]).sum(-2) - _xlogx(table).sum(-2)
+    cell = np.diag(table)
+    corner = _xlogx(cell + after + before + same) - _xlogx(cell + after) - _xlogx(cell + before) + _xlogx(cell)
+    return rows + columns + corner - (_xlogx(out + right) - _xlogx(out) + _xlogx(into + left) - _xlogx(into))
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 20) -> np.ndarray:
     """Class of each symbol; the last symbol keeps the last class to itself.
 
@@ -102,12 +123,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 20) -> np.
             table[a, a] -= same
             member[w, a] = 0
             out, into = member.T @ right, member.T @ left
-            rows = _xlogx(table + after).sum(1) - _xlogx(table).sum(1)
-            columns = _xlogx(table + before[:, None]).sum(0) - _xlogx(table).sum(0)
-            cell = np.diag(table)
-            corner = (_xlogx(cell + after + before + same) - _xlogx(cell + after) - _xlogx(cell + before) + _xlogx(cell))
-            gain = rows + columns + corner
-            gain -= _xlogx(out + right[w]) - _xlogx(out) + _xlogx(into + left[w]) - _xlogx(into)
+            gain = _gains(table, out, into, after, before, same, right[w], left[w])
             best = int(np.argmax(gain[:-1]))
             if gain[best] <= gain[a] + 1e-6:
                 best = a
@@ -121,88 +137,197 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 20) -> np.
     return own
 
 
+def _further_words(docs: DataFrame, core: dict[str, int], table: np.ndarray, min_count: int) -> DataFrame:
+    """``word, n, own``: the count and the class of each word outside ``core``.
+
+    ``core`` has the classes of the clustered words and ``table`` the transitions
+    between classes, all further words being in the last one.  Each word seen
+    ``min_count`` times moves to the class that gains most; the others stay.
+    """
+    classes = len(table)
+    last = classes - 1
+
+    def count(batches):
+        def rows():
+            keys = np.concatenate([np.zeros(0, np.int64), *found])
+            keys, times = np.unique(keys, return_counts=True)
+            words, starts = np.unique(keys // (2 * classes), return_index=True)
+            names = list(codes)
+            ends = np.append(starts, len(keys)).astype(np.int32)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([names[w] for w in words.tolist()], pa.string()), pa.ListArray.from_arrays(ends, pa.array(keys % (2 * classes), pa.int32())),
+                 pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))], ["word", "sides", "times"])
+
+        codes, found, held = {w: i for i, w in enumerate(core)}, [], 0
+        own = np.array([*core.values(), last])
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                placed = np.array([codes.setdefault(t, len(codes)) for t in tokens(text)])
+                kinds = own[np.minimum(placed, len(core))]
+                other = np.nonzero(placed >= len(core))[0]
+                # The end token is never outside the core, so a word always has a successor.
+                found += [placed[other] * (2 * classes) + kinds[other - 1], placed[other] * (2 * classes) + classes + kinds[other + 1]]
+                held += 2 * len(other)
+            if held > 4 * _COUNTED or len(codes) > _COUNTED:
+                yield rows()
+                codes, found, held = {w: i for i, w in enumerate(core)}, [], 0
+        yield rows()
+
+    def assign(batches):
+        out, into = table.sum(1), table.sum(0)
+        for whole in batches:
+            for at in range(0, whole.num_rows, _ASSIGNED):
+                batch = whole.slice(at, _ASSIGNED)
+                sides, times = batch.column(1), batch.column(2)
+                rows = np.repeat(np.arange(batch.num_rows), sides.value_lengths().to_numpy())
+                seen = np.bincount(rows * (2 * classes) + sides.flatten().to_numpy(), times.flatten().to_numpy(),
+                                   batch.num_rows * 2 * classes).reshape(-1, 2 * classes)
+                before, after = seen[:, :classes], seen[:, classes:]
+                n = before.sum(1)
+                own, often = np.full(len(n), last), n >= min_count
+                own[often] = _gains(table, out, into, after[often], before[often], 0, n[often, None], n[often, None])[:, :last].argmax(1)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n.astype(np.int64)), pa.array(own, pa.int32())], ["word", "n", "own"])
+
+    parts = docs.select("text").mapInArrow(count, "word string, sides array<int>, times array<bigint>")
+    return parts.groupBy("word").agg(F.flatten(F.collect_list("sides")).alias("sides"), F.flatten(F.collect_list("times")).alias("times")).mapInArrow(
+        assign, "word string, n bigint, own int")
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """What a task needs to score: a code and a count for each common word."""
+    """The words' classes and counts."""
 
-    common: dict[str, tuple[int, int]]  # word -> symbol, count
-    steps: np.ndarray  # log10 transition probability between symbols' classes, by class
-    own: np.ndarray  # class of each symbol
+    common: dict[str, tuple[int, int]]  # word -> class, count
+    further: DataFrame  # word, n, own of all words outside the clustered core
     sizes: np.ndarray  # log10 of the smoothed token count of each class
     all_tokens: int
     all_words: int
 
 
-def train(docs: DataFrame, counts: DataFrame, clustered: int = CLUSTERED_WORDS, classes: int = CLASSES,
-          common_words: int = COMMON_WORDS) -> ClassModel:
-    """The model of ``docs``, whose ``word_counts`` are ``counts``."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(common_words).collect()
-    inner = {r.word: i for i, r in enumerate(top[:clustered])}
-    size = len(inner) + 1
-    bigrams = _bigrams(docs, inner, size)
+def train(docs: DataFrame, clustered: int = CLUSTERED_WORDS, classes: int = CLASSES,
+          common_words: int = COMMON_WORDS, min_count: int = MIN_COUNT) -> ClassModel:
+    """The classes of all words of ``docs``."""
+    # The end token is in the core whatever its count: each text has one.
+    top = word_counts(docs).orderBy(F.col("word") != _END, F.desc("n"), "word").limit(clustered).collect()
+    bigrams = _bigrams(docs, {r.word: i for i, r in enumerate(top)}, len(top) + 1)
     own = exchange_classes(bigrams, classes)
     member = np.eye(classes)[own]
-    moves = member.T @ bigrams @ member + ADDED
-    in_class = np.zeros(classes)
-    np.add.at(in_class, own[:-1], [r.n for r in top[:clustered]])
-    in_class[-1] = total[0] - in_class.sum()
-    kinds = np.bincount(own[:-1], minlength=classes)
-    kinds[-1] = total[1] - kinds.sum() + 1  # with one place for unseen words
-    return ClassModel({r.word: (inner.get(r.word, size - 1), r.n) for r in top}, np.log10(moves / moves.sum(1, keepdims=True)),
-                      own, np.log10(in_class + ADDED * np.maximum(kinds, 1)), total[0], total[1])
+    core = {r.word: int(c) for r, c in zip(top, own)}
+    further = stored(_further_words(docs, core, member.T @ bigrams @ member, min_count), "word-classes")
+    in_class, kinds = np.zeros(classes), np.bincount(own[:-1], minlength=classes)
+    np.add.at(in_class, own[:-1], [r.n for r in top])
+    for r in further.groupBy("own").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        in_class[r.own] += r.n
+        kinds[r.own] += r.kinds
+    words = int(kinds.sum())
+    kinds[-1] += 1  # with one place for unseen words
+    common = {r.word: (core[r.word], r.n) for r in top}
+    common |= {r.word: (r.own, r.n) for r in further.orderBy(F.desc("n"), "word").limit(max(0, common_words - len(top))).collect()}
+    return ClassModel(common, further, np.log10(in_class + ADDED * np.maximum(kinds, 1)), int(in_class.sum()), words)
 
 
 def _known_parts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Per row: its token count, the sums over common words, and its other words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """Per row: its token count, the sums over common words, the transitions between them, and its other words.
+
+    A transition is a number: the first class times the number of classes, plus
+    the second.  Each other word has its place and the classes before and after
+    it, -1 if that neighbour is no common word either.
+    """
+    common, classes = docs.sparkSession.sparkContext.broadcast(model.common), len(model.sizes)
 
     def of_batches(batches):
-        m = shared.value
-        rare, start = (len(m.own) - 1, 0), m.common.get(_END, (len(m.own) - 1, 0))[0]
+        known_words, absent = common.value, (-1, 0)
+        start = known_words.get(_END, (classes - 1, 0))[0]
         for batch in batches:
             rows = []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(2).to_pylist():
                 found = tokens(text)
-                pairs = np.array([m.common.get(t, rare) for t in found])
-                own = m.own[np.append(start, pairs[:, 0])]
-                moves = m.steps[own[:-1], own[1:]].sum() - m.sizes[own[1:]].sum()
-                known = pairs[:, 1] > 0
-                rows.append((len(found), int(known.sum()), float(np.log10(pairs[known, 1] + ADDED).sum()), float(moves),
-                             [t for t, k in zip(found, known.tolist()) if not k]))
+                pairs = np.array([known_words.get(t, absent) for t in found])
+                own, known = np.append(start, pairs[:, 0]), pairs[:, 1] > 0
+                steps = (own[:-1] * classes + own[1:])[(own[:-1] >= 0) & (own[1:] >= 0)].astype(np.int32)
+                others = [{"place": i, "before": int(own[i]), "after": int(own[i + 2]) if i + 2 < len(own) else -2, "word": found[i]}
+                          for i in np.nonzero(~known)[0].tolist()]
+                rows.append((len(found), int(known.sum()), float(np.log10(pairs[known, 1] + ADDED).sum()), steps, others))
             columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)],
-                                             ["doc_id", "n_tokens", "known", "counts_log", "classes_log", "others"])
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.struct(
+                [("place", pa.int32()), ("before", pa.int32()), ("after", pa.int32()), ("word", pa.string())])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)],
+                                             ["doc_id", "held_out", "n_tokens", "known", "counts_log", "steps", "others"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(of_batches, f"doc_id {kind}, held_out boolean, n_tokens bigint, known bigint, counts_log double, steps array<int>, "
+                                       "others array<struct<place:int,before:int,after:int,word:string>>")
+
+
+def _other_steps(words: Column, classes: int) -> Column:
+    """Transitions to each of a text's other words, in order of place, and on to a common word."""
+    def steps(word, i):
+        own = F.coalesce(word["own"], F.lit(classes - 1))
+        # The word before a word without a known class before it is the one before it in the list.
+        previous = F.coalesce(F.get(words, i - 1)["own"], F.lit(classes - 1))
+        first = F.when(word["before"] >= 0, word["before"]).otherwise(previous) * classes + own
+        return F.when(word["after"] >= 0, F.array(first, own * classes + word["after"])).otherwise(F.array(first))
+
+    return F.flatten(F.transform(words, steps))
+
+
+def _step_counts(parts: DataFrame, classes: int) -> np.ndarray:
+    """How often each transition occurs in ``steps``."""
+    def count(batches):
+        total = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
+
+    cells = parts.select("steps").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    matrix = np.zeros(classes * classes)
+    matrix[cells["cell"].to_numpy(int)] = cells["n"]
+    return matrix.reshape(classes, classes)
+
+
+def _weighed(parts: DataFrame, weights: np.ndarray, name: str) -> DataFrame:
+    """``parts`` with the sum of its steps' weights as ``name`` instead of ``steps``."""
+    rest = parts.drop("steps").schema
+    names = rest.names
+
+    def weigh(batches):
+        for batch in batches:
+            steps = batch.column(0)
+            rows = np.repeat(np.arange(batch.num_rows), steps.value_lengths().to_numpy())
+            sums = np.bincount(rows, weights[steps.flatten().to_numpy()], batch.num_rows).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(sums), *batch.columns[1:]], [name, *names])
 
-    source = docs.select("doc_id", "text")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(of_batches, f"doc_id {kind}, n_tokens bigint, known bigint, counts_log double, "
-                                         "classes_log double, others array<string>")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rest)
+    return parts.select("steps", *names).mapInArrow(weigh, f"{name} double, {kinds}")
 
 
-def score(docs: DataFrame, held_out: Column) -> DataFrame:
+def score(docs: DataFrame, held_out: Column, clustered: int = CLUSTERED_WORDS, common_words: int = COMMON_WORDS) -> DataFrame:
     """Log10 probabilities of every text under a model of the rows that are not ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training),
     ``train_tokens, base_score`` (single words), ``score`` (classes) and
-    ``perplexity``.  A null text is an empty one: just its end token.  ``doc_id``
-    must be unique; rows with a null id are scored by their common words alone.
+    ``perplexity``.  A null text is an empty one: just its end token.
     """
-    learned = docs.where(~held_out).select("text")
-    counts = stored(word_counts(learned), "word-counts")
-    model = train(learned, counts)
-    parts = stored(_known_parts(docs, model), "known-parts")
-    others = parts.select("doc_id", F.explode("others").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("times"))
-    joined = others.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more_log"))
+    source = docs.select("doc_id", held_out.alias("held_out"), "text")
+    model = train(source.where(~F.col("held_out")).select("text"), clustered, common_words=common_words)
+    classes = len(model.sizes)
+    # Rows are numbered once they are stored, so that the numbers stay.
+    parts = stored(_known_parts(source, model).withColumn("row", F.monotonically_increasing_id()), "known-parts")
+    place = F.struct("other.place", "other.before", "other.after", "own", "n")
+    others = (parts.select("row", "held_out", F.explode("others").alias("other")).withColumn("word", F.col("other.word"))
+              .join(model.further, "word", "left").groupBy("row", "held_out").agg(F.array_sort(F.collect_list(place)).alias("words"),
+                    F.sum(F.when(F.col("n") > 0, 1).otherwise(0)).alias("more_known"),
+                    F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more_log")))
+    others = stored(others.select("row", "held_out", "more_known", "more_log", _other_steps(F.col("words"), classes).alias("steps")), "other-parts")
+    moves = sum(_step_counts(p.where(~F.col("held_out")), classes) for p in (parts, others)) + ADDED
+    weights = (np.log10(moves / moves.sum(1, keepdims=True)) - model.sizes).ravel()
+    joined = _weighed(parts.drop("others"), weights, "steps_log").join(_weighed(others.drop("held_out"), weights, "more_steps_log"), "row", "left")
     counted = F.col("counts_log") + F.coalesce("more_log", F.lit(0.0))
     scale = float(np.log10(model.all_tokens + ADDED * (model.all_words + 1)))
-    return parts.join(joined, "doc_id", "left").select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(model.all_tokens).cast("long").alias("train_tokens"),
-        (counted - F.col("n_tokens") * scale).alias("base_score"), (counted + F.col("classes_log")).alias("score"),
+    return joined.select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(model.all_tokens).cast("long").alias("train_tokens"), (counted - F.col("n_tokens") * scale).alias("base_score"),
+        (counted + F.col("steps_log") + F.coalesce("more_steps_log", F.lit(0.0))).alias("score"),
     ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 

@@ -98,3 +98,19 @@ def test_base_scores_match_and_classes_predict_held_out_text_better(spark):
     held_out = [r for r in rows if r.held_out and r.doc_id < 120]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 100
     assert language_model.score(corpus.empty(spark), F.col("doc_id") % 4 == 0).count() == 0
+
+
+def test_words_outside_the_exchange_get_classes_of_their_own(spark):
+    import random
+
+    rng = random.Random(4)
+    nouns, verbs = [f"n{i}" for i in range(60)], [f"v{i}" for i in range(60)]
+    weights = [1 / (i + 5) for i in range(60)]
+    texts = [" ".join(rng.choices(nouns if i % 2 else verbs, weights)[0] for i in range(60)) for _ in range(150)]
+    docs, held_out = corpus.documents(spark, [*texts, "n1 rare1 rare2 v1"]), F.col("doc_id") % 4 == 0
+    own = {w: c for w, (c, _) in language_model.train(docs, clustered=21, classes=4).common.items()}
+    assert len(own) == 123 and not {own[w] for w in nouns} & {own[w] for w in verbs}
+    assert own["rare1"] == own["rare2"] == 3 and 3 not in {own[w] for w in nouns + verbs}
+    # Words whose classes are joined count as those that every task knows.
+    few, all_known = ({r.doc_id: r.score for r in language_model.score(docs, held_out, 21, n).collect()} for n in (30, 1000))
+    assert few == pytest.approx(all_known)
