@@ -4,6 +4,10 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of five template words are hash-joined with those of the benchmark.
 Where windows match, each value behind a placeholder must stand for one value of
 the document throughout, as when a question was copied or given new parameters.
+
+A capital letter inside a sentence marks a name.  At the start of one it may or
+may not, so a document's windows are compared both ways.  Windows are also
+compared in lower case without names, which finds copies in any spelling.
 """
 
 from __future__ import annotations
@@ -32,6 +36,13 @@ pound pounds ton tons ms s sec second seconds min minute minutes h hr hour hours
 year years cent cents dollar dollars usd euro euros eur yen rupee rupees celsius fahrenheit degree degrees
 ml l liter liters litre litres gallon gallons kb mb gb tb mph kmh percent
 """.split())
+# Words that often open a sentence and are no names, also where a benchmark never has them in lower case.
+OPENERS = frozenset("""
+a about after all also an and another any are as at because before both but by can could did do does during each either
+every few first five for four from given had has have he her here his how however i if in is it its let many most my
+next no not now of on once one or other our she should since so some suppose ten that the their then there these they
+this those three to two under until was we were what when where which while who whose why will with would yes you your
+""".split())
 _OUTER = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMBER, _NAME, _UNIT, _OTHER = 1, 2, 3, 0  # codes of the placeholders; known words follow
 _CAPITAL, _UNIT_WORD, _STOP = 1, 2, 4  # flags of a word, which decide with the word before
@@ -57,8 +68,8 @@ class _Templates:
         code = _NUMBER if any(c.isdigit() for c in core) else self.known.get(core, _OTHER)
         return code << 3 | flags if core else -1
 
-    def of(self, text: str) -> tuple[np.ndarray, list[str]]:
-        """Codes of the text's words and the words; a capital letter marks a name unless it opens a sentence."""
+    def of(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """Codes of the text's words without names, which may be names inside and at the start of a sentence, and the words."""
         words, cache = text.split(), self.cache
         if len(cache) > _CACHED_WORDS:
             cache.clear()
@@ -68,48 +79,70 @@ class _Templates:
         places = np.nonzero(packed >= 0)[0]
         packed = packed[places]
         codes, flags = packed >> 3, packed & 7
-        before, stopped = np.append(_OTHER, codes[:-1]), np.append(True, (flags[:-1] & _STOP) > 0)
-        plain = codes != _NUMBER
-        codes = np.where(plain & (flags & _CAPITAL > 0) & ~stopped, _NAME, codes)
-        codes = np.where(plain & (flags & _UNIT_WORD > 0) & (before == _NUMBER), _UNIT, codes)
-        return codes, [words[i] for i in places] if len(places) < len(words) else words
+        before, stopped = np.append(_OTHER, codes[:-1]), np.append(True, (flags[:-1] & _STOP) > 0)[:len(codes)]
+        codes = np.where((codes != _NUMBER) & (flags & _UNIT_WORD > 0) & (before[:len(codes)] == _NUMBER), _UNIT, codes)
+        capital = (flags & _CAPITAL > 0) & (codes != _NUMBER) & (codes != _UNIT)
+        return codes, capital & ~stopped, capital & stopped, [words[i] for i in places] if len(places) < len(words) else words
 
 
 def _window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    total = np.zeros(max(0, len(codes) - size + 1), np.uint64)
-    for k in range(size if len(total) else 0):
-        total = (total ^ codes[k:k + len(total)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    """A hash of each window of ``codes``, along its last axis."""
+    count = max(0, codes.shape[-1] - size + 1)
+    total, codes = np.zeros((*codes.shape[:-1], count), np.uint64), codes.astype(np.uint64)
+    for k in range(size if count else 0):
+        total = (total ^ codes[..., k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total
 
 
+def _in_windows(marked: np.ndarray, size: int) -> np.ndarray:
+    """How many places of each window are ``marked``."""
+    total = np.append(0, np.cumsum(marked))
+    return total[size:] - total[:-size]
+
+
 class _Benchmark:
     """Template windows of some benchmark items, with the values behind their placeholders."""
 
     def __init__(self, items: list[tuple[int, str]], window: int):
         cores = sorted({core for _, text in items for core in (_read(w)[0] for w in text.split()) if core})
         self.templates = _Templates({core: i + 4 for i, core in enumerate(cores)})
-        self.items, self.windows = [], defaultdict(lambda: defaultdict(list))  # window size -> hash -> (item, place)
+        self.items, self.windows = [], defaultdict(lambda: defaultdict(set))  # window size -> hash -> (item, place)
+        lower = {_read(w)[0] for _, text in items for w in text.split() if _OUTER.sub("", w).islower()} | OPENERS
         for item_id, text in items:
-            codes, words = self.templates.of(text)
-            if not len(codes):
+            plain, inside, opening, words = self.templates.of(text)
+            if not len(plain):
                 continue
+            cores = [_read(w)[0] for w in words]
+            names = {cores[i] for i in np.nonzero(inside)[0]}
+            if len(plain) > window:  # in a shorter item, a placeholder would leave too little to compare
+                names |= {cores[i] for i in np.nonzero(opening)[0]} - lower
+            codes = np.where(inside | opening & np.array([c in names for c in cores]), _NAME, plain)
             size = min(window, len(codes))  # an item shorter than a window is one window of its own
-            for place, mark in enumerate(_window_hashes(codes, size).tolist()):
-                self.windows[size][mark].append((len(self.items), place))
-            self.items.append((item_id, codes, [_read(w)[0] for w in words], len(codes) - size + 1))
+            for marks in _window_hashes(np.stack([plain, codes]), size).tolist():
+                for place, mark in enumerate(marks):
+                    self.windows[size][mark].add((len(self.items), place))
+            self.items.append((item_id, codes, cores, len(codes) - size + 1))
         self.marks = {size: np.array(sorted(found), np.uint64) for size, found in self.windows.items()}
         self.windows = {size: dict(found) for size, found in self.windows.items()}
 
     def leaks(self, text: str, min_coverage: float) -> list[tuple[int, float, int]]:
         """``(item_id, coverage, new values)`` of each item that the text holds."""
-        codes, words = self.templates.of(text)
+        plain, inside, opening, words = self.templates.of(text)
+        # Of two sentence starts in a window, either, both or none may be a name.
+        odd = np.cumsum(opening) % 2 > 0
+        named = np.stack([inside & False, inside, inside | opening, inside | opening & odd, inside | opening & ~odd])
+        codes = np.where(named, _NAME, plain)
         hits = defaultdict(lambda: defaultdict(set))  # item -> alignment -> places in the item
         for size, marks in self.marks.items():
-            known = codes != _OTHER
-            run = np.convolve(known, np.ones(size, int), "valid") == size if len(codes) >= size else np.zeros(0, bool)
-            starts = np.nonzero(run)[0]
-            hashes = _window_hashes(codes, size)[starts]
+            if len(plain) < size:
+                continue
+            starting = _in_windows(opening, size)
+            # Windows that are the same in two rows are looked up once.
+            apart = np.stack([starting >= 0, _in_windows(inside, size) > 0, starting > 0, starting > 1, starting > 1])
+            unknown = np.cumsum(np.pad(codes == _OTHER, ((0, 0), (1, 0))), 1)
+            rows, starts = np.nonzero(apart & (unknown[:, size:] == unknown[:, :-size]))
+            hashes = _window_hashes(codes, size)[rows, starts]
             near = np.minimum(np.searchsorted(marks, hashes), len(marks) - 1)
             for start, mark in zip(starts[same := marks[near] == hashes].tolist(), hashes[same].tolist()):
                 for item, place in self.windows[size][mark]:

@@ -24,6 +24,17 @@ def test_copied_and_changed_questions_are_leaks_but_mixed_values_are_not(spark):
     assert decontamination.leaks(corpus.documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_names_are_found_wherever_they_stand_and_copies_in_any_case(spark):
+    # Questions made up for the test.
+    first = "Maria has 12 apples. Maria buys 5 more each day. How many apples does Maria have after 7 days?"
+    second = "A shop sells 12 apples a day. Peter buys 5 of them. How many apples are left for the other people?"
+    benchmark = spark.createDataFrame([(1, first), (2, second), (5, ITEMS[4][1]), (6, "Paris")], "item_id bigint, text string")
+    texts = [first.replace("Maria", "Irina"), f"Learn How To Count. {first.replace('Maria', 'Will')}", second.replace("Peter", "Irina"),
+             ITEMS[4][1].lower(), ITEMS[4][1].upper().replace("5", "8"), first.title(), first.replace("Maria buys", "Irina buys"), "Rome is old."]
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(corpus.documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 1), (1, 1), (2, 2), (3, 5), (4, 5), (5, 1)}
+
+
 def test_chain_finds_toxic_texts_it_has_not_seen(spark):
     # "grubba" and "slorp" stand for abusive words.
     texts = [" ".join(f"w{(i * k) % 61}" for i in range(1, 30)) + (f" grubba{k % 7} slorp" if k % 5 == 0 else "") for k in range(1, 400)]
