@@ -12,7 +12,8 @@ replaces exactly its own rows:
   once and read back to cut lineage, in the session's checkpoint folder when
   one is set; region counts go to fresh folders that only the journal refers to;
 * ``<prefix>_merge_journal``: an append-only JSON log, one row per finished
-  batch with the mart version and the region counts it produced;
+  batch with the mart version, the region counts it produced and the copy of
+  the users they were made with;
 * ``product_user_features``: the mart, one new version per batch.
 
 Per batch, only the batch's rows are joined and shuffled.  Region counts grow
@@ -33,13 +34,16 @@ Items, reviews, payments and users are read whole at each run.  Merging by load
 time starts after the newest row already merged, whatever the windows of earlier
 runs were, and ends by recomputing the keys of orders whose items, reviews or
 payments changed since the last run: reviews, for one, arrive after their order.
-A person whose accounts changed hands or region needs a full rebuild.
+Before its first merge, a run compares the users with that copy: orders of buyers
+that are new, gone or changed are counted anew in their regions, and the keys they
+had and have are recomputed.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -52,12 +56,12 @@ from martcraft.functions.joins import filter_by_keys
 from martcraft.operators.features import user_features_from_scoped
 from martcraft.operators.orders import rank_regions, status_matched_pairs
 from martcraft.plans.pipeline import MART_TABLE
-from martcraft.schemas import MART, MART_COLUMNS, MARKET_ORDERS
+from martcraft.schemas import MART, MART_COLUMNS, MARKET_ORDERS, USERS
 from martcraft.session import checkpoint_dir
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
-_LOG_SCHEMA = "batch_id string, committed_ns long, mart_path string, regions array<string>, counts_path string"
+_LOG_SCHEMA = "batch_id string, committed_ns long, mart_path string, regions array<string>, counts_path string, users_path string"
 _THROUGH = "loaded-through-%Y%m%dT%H%M%S.%f"  # batch id of a load-time window, by its end
 _COUNTS_SCHEMA = "region string, order_count long"
 
@@ -80,6 +84,7 @@ class IncrementalMart:
         self.prefix = prefix
         self.feed_table = f"{prefix}_order_feed"
         self.journal = f"{prefix}_merge_journal"
+        self.users_path: str | None = None  # copy of this run's users, once the mart agrees with them
 
     def _log_dir(self) -> str:
         return f"{self.store.root}/{self.journal}"
@@ -122,8 +127,8 @@ class IncrementalMart:
         """Stored feed rows of the given batches; parts the journal does not list are ignored."""
         return self.store.read_parts(self.feed_table, batches, schema=MARKET_ORDERS)
 
-    def _region_counts(self, batch_pairs: DataFrame, finished: set[str], last: dict | None) -> DataFrame:
-        """Distinct delivered or cancelled orders per region after this batch."""
+    def _region_counts(self, batch_pairs: DataFrame, finished: set[str], last: dict | None, moved: DataFrame | None) -> DataFrame:
+        """Distinct delivered or cancelled orders per region after this batch and the ``moved`` pairs."""
         spark = self.store.spark
         pairs = batch_pairs.select("region", "order_id").distinct()
         earlier = self._feed(finished)
@@ -135,10 +140,13 @@ class IncrementalMart:
             on = [F.col("region").eqNullSafe(F.col("s_region")), F.col("order_id") == F.col("s_order_id")]
             pairs = pairs.join(seen, on, "left_anti")
         increments = pairs.groupBy("region").agg(F.count(F.lit(1)).alias("order_count"))
+        if moved is not None:
+            increments = increments.unionByName(
+                moved.select("region", "order_id", "order_count").distinct().groupBy("region").agg(F.sum("order_count").alias("order_count")))
         before = (spark.read.parquet(last["counts_path"]) if last is not None
                   else spark.createDataFrame([], _COUNTS_SCHEMA))
         return (before.unionByName(increments).groupBy("region")
-                .agg(F.sum("order_count").cast("long").alias("order_count")))
+                .agg(F.sum("order_count").cast("long").alias("order_count")).where(F.col("order_count") > 0))
 
     def loaded_through(self) -> datetime | None:
         """Load time up to which ``merge_by_load_time`` has merged the feed."""
@@ -162,22 +170,56 @@ class IncrementalMart:
                 self.merge(nothing, f"children-{uuid.uuid4().hex}", changed)
         self.store.write(name, marks)
 
+    def refresh_users(self) -> None:
+        """Brings the mart in line with users that changed since the last merge; once per run."""
+        if self.users_path:
+            return
+        log, names = self._log(), USERS.fieldNames()
+        users, path = self.tables.users.select(*names), log[-1]["users_path"] if log else None
+        if log:
+            spark = self.store.spark
+            old = spark.read.schema(USERS).parquet(path) if path else spark.createDataFrame([], USERS)
+            rows = users.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1)))
+            changed = rows.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") != 0).select("buyer_id").distinct()
+            changed = self._work_table("changed_buyers", changed, "users")
+            if not changed.isEmpty():
+                path = self._work_path("users", users, "users")
+                moved = self._work_table("moved_pairs", self._moved_pairs(changed, old, {r["batch_id"] for r in log}), "users")
+                self._merge(spark.createDataFrame([], MARKET_ORDERS), f"users-{uuid.uuid4().hex}", path, moved=moved)
+        self.users_path = path or self._work_path("users", users, "users")
+
+    def _moved_pairs(self, buyers: DataFrame, old_users: DataFrame, finished: set[str]) -> DataFrame:
+        """Pairs of the orders of ``buyers``: with an ``order_count`` of 1 by the present users, -1 by the old ones."""
+        feed = self._feed(finished)
+        # An order can have rows of several buyers and still counts once in a region.
+        ids = filter_by_keys(feed, buyers, "buyer_id").select("order_id").distinct()
+        now = self.tables.with_orders(filter_by_keys(feed, ids, "order_id"))
+        new, old = (status_matched_pairs(t, self.config).select("user_id", "region", "order_id", F.lit(n).alias("order_count"))
+                    for t, n in ((now, 1), (replace(now, users=old_users), -1)))
+        return new.unionByName(old)
+
     def merge(self, batch_orders: DataFrame, batch_id: str, changed_orders: DataFrame | None = None) -> bool:
         """Merges one batch of order-feed rows; returns False if it was already merged.
 
         Keys with an order in ``changed_orders`` (``order_id``) are recomputed too.
         """
+        self.refresh_users()
+        return self._merge(batch_orders, batch_id, self.users_path, changed_orders)
+
+    def _merge(self, batch_orders: DataFrame, batch_id: str, users_path: str, changed_orders: DataFrame | None = None,
+               moved: DataFrame | None = None) -> bool:
         log = self._log()
         finished = {r["batch_id"] for r in log}
         if batch_id in finished:
             return False
         config, spark, tables = self.config, self.store.spark, self.tables
-        last = log[-1] if log else None
+        # Without a copy of the users it was made with, a mart is made anew.
+        last = log[-1] if log and log[-1]["users_path"] else None
         feed_path = self.store.write(self.feed_table, batch_orders.select(*MARKET_ORDERS.fieldNames()), part=batch_id)
         batch = spark.read.schema(MARKET_ORDERS).parquet(feed_path)
         batch_pairs = self._work_table("batch_pairs", status_matched_pairs(tables.with_orders(batch), config), batch_id)
 
-        counts_path = self._work_path("region_counts", self._region_counts(batch_pairs, finished, last), batch_id)
+        counts_path = self._work_path("region_counts", self._region_counts(batch_pairs, finished, last, moved), batch_id)
         top = rank_regions(spark.read.parquet(counts_path)).where(F.col("region_rank") <= config.top_n_regions)
         regions = [r.region for r in top.select("region").collect()]
         kept_regions = [r for r in regions if r is not None]
@@ -194,6 +236,8 @@ class IncrementalMart:
             rows = filter_by_keys(all_feed, changed_orders, "order_id")
             touched = touched.unionByName(
                 status_matched_pairs(tables.with_orders(rows), config).where(F.col("region").isin(*kept_regions)).select("user_id", "region"))
+        if moved is not None:
+            touched = touched.unionByName(moved.where(F.col("region").isin(*kept_regions)).select("user_id", "region"))
         touched = self._work_table("touched", touched.distinct(), batch_id)
 
         buyers = _key_filter(tables.users, touched, "left_semi").select("buyer_id").distinct()
@@ -216,7 +260,7 @@ class IncrementalMart:
         else:
             kept = spark.createDataFrame([], MART)
         mart_path = self.store.write(MART_TABLE, kept.unionByName(recomputed))
-        row = [(batch_id, time.time_ns(), mart_path, kept_regions, counts_path)]
+        row = [(batch_id, time.time_ns(), mart_path, kept_regions, counts_path, users_path)]
         # The log row is appended last: it is what makes the batch finished.
         spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_dir())
         return True
@@ -247,6 +291,7 @@ def merge_by_load_time(mart: IncrementalMart, orders_with_load_time: DataFrame,
     """
     loaded, through = F.col("loaded_ts"), mart.loaded_through()
     fresh = orders_with_load_time if through is None else orders_with_load_time.where(loaded > F.lit(through).cast("timestamp_ntz"))
+    mart.refresh_users()
     marks = mart.child_marks()
     newest = fresh.agg(F.max(loaded)).first()[0]
     for lo, hi in loaded_batches(fresh, months):

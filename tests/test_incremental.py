@@ -57,3 +57,18 @@ def test_growing_feed_other_windows_and_late_reviews(spark, data_dir, store):
     want = _rows(features.user_features(tables))
     assert _rows(merge_by_load_time(late, feed, months=12)) == want
     assert all(":" not in b for b in late.finished_batches())
+
+
+def test_users_that_arrive_late_move_or_leave(spark, data_dir, store):
+    root = str(data_dir / "sf0.001")
+    tables = load_raw_tables(spark, root)
+    feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
+    top = features.user_features(tables).groupBy("region").count().orderBy(F.desc("count")).first().region
+    # At first most buyers of the largest region are missing, and others live or belong elsewhere.
+    early = (tables.users.where((F.col("region") != top) | (F.col("buyer_id") % 10 == 0))
+             .withColumn("region", F.when(F.col("buyer_id") % 7 == 0, "Elsewhere").otherwise(F.col("region")))
+             .withColumn("user_id", F.when(F.col("buyer_id") % 5 == 0, F.col("user_id") + 1).otherwise(F.col("user_id"))))
+    for users in (early, tables.users.where("buyer_id % 11 > 0")):
+        now = replace(tables, users=users)
+        merged = merge_by_load_time(IncrementalMart(store, now), feed, months=24)
+        assert _rows(merged) == _rows(features.user_features(now))
