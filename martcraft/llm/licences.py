@@ -1,7 +1,8 @@
 """Finds licence notices by the Dice coefficient over word bigrams.
 
-Each line and each block between blank lines is normalised and compared with
-the licence templates.  Two sets of a and b bigrams can only reach a coefficient
+Each line, sentence and block between blank lines is normalised and compared
+with the licence templates.  Full licence texts are found by the sentence that
+grants the licence or by the notice they tell authors to use.  Two sets of a and b bigrams can only reach a coefficient
 t if b lies between a·t/(2-t) and a·(2-t)/t, so each template is listed under the
 sizes it allows and joined on the size: most passages meet no template at all.
 """
@@ -17,7 +18,10 @@ from martcraft.llm.shared import load
 
 MIN_DICE = 0.8
 
-#: Notices by SPDX identifier, as projects and publishers write them.
+# A sentence ends before a capital letter, bracket or quote, so not within "v. 2.0", and at a blank line.
+_SENTENCE_BREAK = "(?<=[.!?])\\s+(?=[\\p{Lu}(\"])|\\r?\\n[ \\t]*\\r?\\n"
+
+#: Notices by SPDX identifier, as projects and publishers write them, each a single sentence.
 NOTICES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -25,6 +29,8 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -33,12 +39,26 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+            "persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
@@ -73,7 +93,7 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
     if not 0 < min_dice <= 1 or not math.isfinite(min_dice):
         raise ValueError("min_dice must lie above 0 and not above 1")
     text = F.coalesce("text", F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(text, "\\r?\\n"), F.split(text, "\\r?\\n[ \\t]*\\r?\\n")))
+    passages = F.array_distinct(F.concat(F.split(text, "\\r?\\n"), F.split(text, "\\r?\\n[ \\t]*\\r?\\n"), F.split(text, _SENTENCE_BREAK)))
     sets = (docs.select("doc_id", F.explode(passages).alias("passage"))
             .select("doc_id", F.xxhash64("passage").alias("passage"), _bigrams(F.col("passage")).alias("bigrams"))
             .withColumn("size", F.size("bigrams")))

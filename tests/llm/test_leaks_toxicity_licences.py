@@ -57,6 +57,17 @@ def test_notices_match_by_dice(spark):
     assert licences.find_notices(corpus.empty(spark)).count() == 0
 
 
+def test_notices_inside_lines_and_full_texts(spark):
+    grant = next(n for i, n in licences.NOTICES if i == "MIT" and n.endswith("conditions:"))
+    header = next(n for i, n in licences.NOTICES if i == "GPL-3.0" and n.startswith("This program"))
+    texts = ["(c) 2021 Acme. Released under the MIT License. All rights reserved.",
+             f"MIT License\n\nCopyright (c) 2021 Acme\n\n{grant.replace(', ', chr(10))}\n\nThe above copyright notice shall be included.",
+             f"# Copyright 2021 Acme\n# {header.replace('under the', 'under' + chr(10) + '# the')} It comes without any warranty.",
+             header.replace("GNU General", "GNU Lesser General")]
+    found = {(r.doc_id, r.licence) for r in licences.find_notices(corpus.documents(spark, texts)).collect()}
+    assert found == {(0, "MIT"), (1, "MIT"), (2, "GPL-3.0"), (3, "LGPL-3.0")}
+
+
 def test_size_bounds_drop_no_match(spark):
     def bigrams(text):
         words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
