@@ -33,8 +33,10 @@ def plain(words: dict[str, int]) -> set[tuple]:
 
 def test_variants_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(3)
-    words = ["".join(rng.choice("abé") for _ in range(rng.randint(5, 9))) for _ in range(150)] + ["aaaaa", "aaaaaa", "ababababab"]
-    texts = [" ".join(rng.choices(words, k=60)) for _ in range(40)]
+    words = ["".join(rng.choice("abé") for _ in range(rng.randint(5, 9))) for _ in range(150)] + ["ababababab"]
+    often = [1 / (i + 1) for i in range(len(words))]
+    texts = [" ".join(rng.choices(words, often, k=60)) for _ in range(40)]
+    texts.append("ccccc " * 3 + "cccccc " * 7 + "ccccccc " * 15)  # a chain of forms
     rows = spelling.variants(corpus.documents(spark, texts)).collect()
     counts = {w: n for w, n in Counter(" ".join(texts).split()).items() if n >= 3}
     assert {tuple(r) for r in rows} == plain(counts) and len(rows) == len(counts)
