@@ -140,8 +140,10 @@ def variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN
         raise ValueError("words need four letters, and forms twice the occurrences")
     words = stored(word_counts(docs, min_length, min_count), "word-counts")
     pairs = near_words(words)
-    best = (pairs.select("a", "b", "b_n").union(pairs.select("b", "a", "a_n")).toDF("word", "other", "other_n")
-            .groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("minus"), "other")).alias("best")))
+    def seen(word, other):
+        return F.struct(F.col(word).alias("word"), F.col(other).alias("other"), F.col(f"{other}_n").alias("other_n"))
+
+    best = (pairs.select(F.inline(F.array(seen("a", "b"), seen("b", "a")))).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("minus"), "other")).alias("best")))
     known = -F.col("best.minus") >= min_ratio * F.col("n")
     found = stored(words.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(known, F.col("best.other")).alias("form"),
