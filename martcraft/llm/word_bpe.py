@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +29,8 @@ from tokenizers import Tokenizer
 from martcraft.llm.shared import load, stored
 
 #: Longer texts are encoded in parts of this length.
-PART_CHARS = 32_768
-_CACHED_WORDS, _CACHED_LENGTH = 300_000, 100
+PART_CHARS = 65_536
+_CACHED_WORDS, _CACHED_LENGTH = 100_000, 100
 
 
 class WordBpe:
@@ -42,31 +42,57 @@ class WordBpe:
     """
 
     def __init__(self, data: str):
-        parts = json.loads(data)
+        self.data, parts = data, json.loads(data)
         self.suffix = parts["model"].get("end_of_word_suffix")
         if not self.suffix or any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"]):
             raise ValueError("only vocabularies with ends of words, whose special tokens stand for their plain text, are supported")
         self.whole = Tokenizer.from_str(data)
         self.whole.no_truncation()
         self.whole.no_padding()
-        bare = parts | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
-        self.word = Tokenizer.from_str(json.dumps(bare))
-        self.beginning = Tokenizer.from_str(json.dumps(bare | {"model": parts["model"] | {"end_of_word_suffix": None}}))
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.tokens = [self.whole.id_to_token(i) or "" for i in range(self.whole.get_vocab_size())]
-        self.encoded: dict[bytes, bytes] = {}  # words of texts
+        # Words of texts.  Those still in use when there are too many move on from the older to the newer ones.
+        self.encoded: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.known: dict[str, list[int]] = {}  # words of parts
 
-    def ids(self, text: str) -> bytes:
-        """Ids of a text as 32-bit numbers, encoded word by word."""
-        words, known = text.encode().split(), self.encoded
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        long = {}
-        for word in set(words).difference(known):
-            ids = np.array(self.whole.encode(word.decode(), add_special_tokens=False).ids, "<i4").tobytes()
-            (known if len(word) <= _CACHED_LENGTH else long)[word] = ids
-        return b"".join(map((known | long if long else known).__getitem__, words))
+    @cached_property
+    def tokens(self) -> list[str]:
+        return [self.whole.id_to_token(i) or "" for i in range(self.whole.get_vocab_size())]
+
+    @cached_property
+    def for_parts(self) -> tuple[Tokenizer, Tokenizer]:
+        """For whole words and for beginnings of words, both in the vocabulary's own alphabet."""
+        parts = json.loads(self.data) | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
+        return tuple(Tokenizer.from_str(json.dumps(parts | {"model": parts["model"] | {"end_of_word_suffix": end}})) for end in (self.suffix, None))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit numbers, encoded word by word."""
+        split = [text.encode().split() for text in texts]
+        if len(self.encoded) > _CACHED_WORDS:
+            self.older, self.encoded = self.encoded, {}
+        known, older = self.encoded, self.older
+        new = set(chain.from_iterable(split)).difference(known)
+        known |= {word: older[word] for word in new & older.keys()}
+        new = [word for word in new if word not in known]
+        known |= zip(new, self._of_words(new))
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > _CACHED_LENGTH:
+                del known[word]
+        return found
+
+    def _of_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of single words.  Many are encoded in one call, with a special token between them."""
+        name, mark = next(iter(self.special.items()), (" ", -1))
+        for i in range(0, len(words), 1_000):
+            some = [w.decode() for w in words[i:i + 1_000]]
+            ids = np.array(self.whole.encode_batch_fast([name.join(some)], add_special_tokens=False)[0].ids, "<i4")
+            ends = np.nonzero(ids == mark)[0]
+            if len(ends) == len(some) - 1:
+                data = ids.tobytes()
+                yield from (data[4 * a:4 * b] for a, b in zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)]))
+            else:  # a word holds the special token itself
+                yield from (np.array(self.whole.encode(w, add_special_tokens=False).ids, "<i4").tobytes() for w in some)
 
     def pieces(self, text: str) -> Iterator[int | str]:
         """Ids of special tokens in the text, and what lies between them in the vocabulary's alphabet."""
@@ -79,16 +105,17 @@ class WordBpe:
 
     def of_part(self, part: str) -> list[int]:
         *words, begun = part.split(" ")
+        whole_words, beginnings = self.for_parts
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         found = []
         for word in words:
             if (ids := self.known.get(word)) is None:
-                ids = self.word.encode(word, add_special_tokens=False).ids
+                ids = whole_words.encode(word, add_special_tokens=False).ids
                 if len(word) <= _CACHED_LENGTH:
                     self.known[word] = ids
             found.append(ids)
-        return [*chain.from_iterable(found), *self.beginning.encode(begun, add_special_tokens=False).ids]
+        return [*chain.from_iterable(found), *beginnings.encode(begun, add_special_tokens=False).ids]
 
     def part_of(self, ids: list[int]) -> str:
         """The part that ids stand for."""
@@ -195,7 +222,7 @@ def encode(docs: DataFrame, tokenizer_file: str, part_chars: int = PART_CHARS) -
     def of_texts(batches):
         own = _vocabulary(data.value)
         for batch in _small(batches, 500):
-            ids = [own.ids(t or "") for t in batch.column(at).to_pylist()]
+            ids = own.ids([t or "" for t in batch.column(at).to_pylist()])
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
