@@ -238,47 +238,58 @@ def encode(docs: DataFrame, tokenizer_file: str, part_chars: int = PART_CHARS) -
     return encoded.union(long.join(ids, long["token_ids"] == ids["row"], "left").select(*(long[c] for c in docs.columns), F.coalesce("ids", none)))
 
 
+def _shown(ids: pa.ListArray, tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of each list of ids with a space between, and where each list ends among all ids."""
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(ids.flatten())), " "), ends
+
+
+def _tokens(spark: SparkSession, tokenizer_file: str):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(WordBpe(file.read()).tokens)
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with ``decoded``: the tokens of ``token_ids`` with a space between, special ones included.
 
     The vocabulary has no rules to restore spelling, so this is how the library shows
     ids.  Null ids give an empty text; an existing column ``decoded`` is replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokens = encoded.sparkSession.sparkContext.broadcast(WordBpe(file.read()).tokens)
+    tokens = _tokens(encoded.sparkSession, tokenizer_file)
     encoded = encoded.drop("decoded")
     at = encoded.columns.index("token_ids")
 
     def of_batches(batches):
         table = pa.array(tokens.value, pa.string())
         for batch in _small(batches, 500):
-            ids = batch.column(at)
-            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(ids.flatten())), " ")
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _shown(batch.column(at), table)[0]], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(of_batches, encoded.withColumn("decoded", F.lit("")).schema)
 
 
-def digests(encoded: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of texts with ``token_ids`` and ``decoded``.
+def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of texts with ``token_ids``, which are decoded for it.
 
     Ids are hashed as unsigned 32-bit numbers, lowest byte first.
     """
+    tokens = _tokens(encoded.sparkSession, tokenizer_file)
+
     def of_batches(batches):
+        table = pa.array(tokens.value, pa.string())
         for batch in _small(batches, 500):
-            ids = batch.column(1)
-            ends = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
-            data = memoryview(ids.flatten().to_numpy().astype("<u4")).cast("B")
+            texts, ends = _shown(batch.column(1), table)
+            data = memoryview(batch.column(1).flatten().to_numpy().astype("<u4")).cast("B")
             marks = [hashlib.sha256(data[4 * a:4 * b]).hexdigest() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(marks, pa.string()), batch.column(2)],
-                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(marks, pa.string()),
+                 pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts.to_pylist()], pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    source = encoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    source = encoded.select("doc_id", "token_ids")
     return source.mapInArrow(of_batches, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The number of tokens of every document, and digests of its ids and of the decoded text."""
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return digests(decode(encode(load(spark, folder, "documents").select("doc_id", "text"), file).drop("text"), file))
+    return digests(encode(load(spark, folder, "documents").select("doc_id", "text"), file), file)

@@ -48,7 +48,7 @@ def test_texts_equal_the_library(spark, library):
     for part_chars in (700, 1_000_000):
         decoded = word_bpe.decode(word_bpe.encode(docs, FILE, part_chars), FILE)
         assert decoded.columns == [*docs.columns, "token_ids", "decoded"]
-        rows, marks = decoded.collect(), {r.doc_id: r for r in word_bpe.digests(decoded).collect()}
+        rows, marks = decoded.collect(), {r.doc_id: r for r in word_bpe.digests(decoded, FILE).collect()}
         assert len(rows) == len(texts)
         for row in rows:
             ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
