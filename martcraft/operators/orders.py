@@ -50,11 +50,11 @@ def region_order_ranking(tables: RawTables, config: MartConfig = DEFAULT_CONFIG)
     return rank_regions(counts)
 
 
-def rank_regions(counts: DataFrame) -> DataFrame:
+def rank_regions(counts: DataFrame, *within: str) -> DataFrame:
     """Ranks ``(region, order_count)`` rows, one per region: largest count first,
-    ties by region with NULL last."""
-    order = Window.orderBy(F.desc("order_count"), F.asc_nulls_last("region"))
-    return counts.select("region", "order_count", F.row_number().over(order).cast("int").alias("region_rank"))
+    ties by region with NULL last; separately for each value of the columns ``within``."""
+    order = Window.partitionBy(*within).orderBy(F.desc("order_count"), F.asc_nulls_last("region"))
+    return counts.select(*within, "region", "order_count", F.row_number().over(order).cast("int").alias("region_rank"))
 
 
 def top_regions(tables: RawTables, config: MartConfig = DEFAULT_CONFIG, n: int | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from martcraft.plans.modeling import (
     load_segments,
     train_and_store_churn_model,
 )
-from martcraft.plans.snapshots import monthly_snapshots, store_snapshots
+from martcraft.plans.snapshots import FIRST_MONTH, LAST_MONTH, monthly_snapshots, store_snapshots
 from martcraft.sources.raw import input_schema_check, load_churn_labels, load_raw_tables, read_declared
 from martcraft.sources.store import store_for
 
@@ -225,7 +225,7 @@ def approx_order_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_mart_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return store_snapshots(store_for(spark, root), monthly_snapshots(_tables(spark, root)))
+    return store_snapshots(store_for(spark, root), monthly_snapshots(_tables(spark, root)), FIRST_MONTH, LAST_MONTH)
 
 
 def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -1,76 +1,49 @@
-"""The feature mart as it stood at the end of every month, in one Spark job.
-
-A scoped row placed in month M belongs to the snapshot of every month from M
-to the last one, so each row is exploded into those months with ``sequence``
-(no join), then the usual two-step roll-up runs once with the snapshot month
-as an extra key.  Each snapshot ranks its own regions: the ranking has one
-row per month and region, and the chosen ``(month, region)`` pairs are
-broadcast to the semi-join (at most months x ``top_n_regions`` rows).
+"""The feature mart as it stood at the end of every month, stored month by month.
 
 Every snapshot month is committed as its own part of the stored table, so
-recomputing one month replaces only that month.
+recomputing one month replaces only that month, also when it has no rows left.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
-from martcraft.operators.features import finalize, order_level, roll_up
-from martcraft.operators.orders import attach_order_facts, status_matched_pairs
-from martcraft.schemas import MART_COLUMNS
+from martcraft.operators.history import month_count, month_index, monthly_marts
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
 SNAPSHOT_TABLE = "monthly_mart_snapshots"
-_KEY = ("snapshot_month",)
-
-
-def month_count(first: date, last: date) -> int:
-    return (last.year - first.year) * 12 + last.month - first.month + 1
+FIRST_MONTH, LAST_MONTH = date(2022, 1, 1), date(2024, 12, 1)
 
 
 def monthly_snapshots(tables: RawTables, config: MartConfig = DEFAULT_CONFIG,
-                      first: date = date(2022, 1, 1), last: date = date(2024, 12, 1)) -> DataFrame:
+                      first: date = FIRST_MONTH, last: date = LAST_MONTH) -> DataFrame:
     """Mart rows as of the first instant after each month from ``first`` to ``last``.
 
     Rows are tagged with ``snapshot_month``, the first day of the month.  Orders
     with a NULL purchase time belong to no snapshot.
     """
-    n = month_count(first, last)
-    start = F.lit(first)
-    ts = F.col("order_purchase_ts")
-    offset = F.months_between(F.trunc(ts, "month").cast("date"), start).cast("int")
-    months = F.when(offset <= n - 1, F.sequence(F.greatest(offset, F.lit(0)), F.lit(n - 1)))
-    pairs = status_matched_pairs(tables, config).where(ts.isNotNull())
-    facts = attach_order_facts(pairs, tables, config)
-    exploded = (facts.select("*", F.explode(months).alias("month_index"))
-                .withColumn("snapshot_month", F.add_months(start, F.col("month_index")))
-                .drop("month_index"))
-    counts = exploded.groupBy("snapshot_month", "region").agg(F.count_distinct("order_id").alias("order_count"))
-    rank = F.row_number().over(
-        Window.partitionBy("snapshot_month").orderBy(F.desc("order_count"), F.asc_nulls_last("region")))
-    top = counts.select("snapshot_month", "region", rank.alias("rank")).where(F.col("rank") <= config.top_n_regions)
-    scoped = exploded.join(F.broadcast(top.select("snapshot_month", "region")), ["snapshot_month", "region"], "left_semi")
-    stats = roll_up(order_level(scoped, config, _KEY), _KEY)
-    return finalize(stats, config, _KEY).select("snapshot_month", *MART_COLUMNS)
-
-
-def store_snapshots(store: TableStore, snapshots: DataFrame) -> DataFrame:
-    """Writes snapshots in one job and commits each month present as its own part."""
-    path = store.new_path(SNAPSHOT_TABLE)
-    (snapshots.withColumn("part_month", F.col("snapshot_month").cast("string"))
-     .write.mode("errorifexists").partitionBy("part_month").parquet(path))
-    written = store.spark.read.parquet(path).select("part_month").distinct().collect()
-    for row in written:
-        store.commit(SNAPSHOT_TABLE, f"{path}/part_month={row.part_month}", part=row.part_month)
+    return monthly_marts(tables, month_index(F.col("order_purchase_ts"), first), F.lit(0), first, last, config)
+
+
+def store_snapshots(store: TableStore, snapshots: DataFrame, first: date, last: date) -> DataFrame:
+    """Writes the snapshots of the months from ``first`` to ``last`` in one job and commits each month as its own part."""
+    path, spark = store.new_path(SNAPSHOT_TABLE), store.spark
+    snapshots.withColumn("part_month", F.col("snapshot_month").cast("string")).write.partitionBy("part_month").parquet(path)
+    written = {r.part_month for r in spark.read.schema("part_month string").parquet(path).select("part_month").distinct().collect()}
+    for i in range(month_count(first, last)):
+        month = f"{first.year + (first.month - 1 + i) // 12:04d}-{(first.month - 1 + i) % 12 + 1:02d}-01"
+        if month not in written:  # an empty part takes the place of rows that the month had before
+            spark.createDataFrame([], snapshots.schema).write.parquet(f"{path}/part_month={month}")
+        store.commit(SNAPSHOT_TABLE, f"{path}/part_month={month}", part=month)
     return store.read(SNAPSHOT_TABLE)
 
 
-def monthly_snapshots_sql(first: date = date(2022, 1, 1), last: date = date(2024, 12, 1)) -> str:
+def monthly_snapshots_sql(first: date = FIRST_MONTH, last: date = LAST_MONTH) -> str:
     """DuckDB SQL: the as-of mart at every month's cutoff, tagged with the month."""
     from martcraft.operators.features import USER_FEATURES_SQL, orders_before_sql
 
