@@ -4,33 +4,25 @@ Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each
 task builds a fixed-size sketch and the merge is a sketch union, so a region
 holding a third of all rows costs no more than any other.
 
-Exact quantiles avoid sorting a whole region in one task.  A mergeable
-quantile sketch first narrows each wanted rank to a band of values holding a
-small share of the region's orders; the exact position then comes from a
-distributed count of the orders below the band and a row number over the band
-only.  Regions too small to narrow (below ``_NARROW_MIN`` orders) use their whole
-range as the band.
+Exact quantiles count equal costs first and place the distinct ones
+(``martcraft.operators.ranks``), so no task sorts a whole region.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
-from martcraft.functions import integral_div, segment_label
+from martcraft.functions import segment_label
 from martcraft.operators.orders import ORDER_COSTS_SQL, SCOPED_ORDERS_SQL, order_costs, scoped_orders
+from martcraft.operators.ranks import at_position, positions
 from martcraft.sources.raw import RawTables
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
 # Quantiles reported, as (column, numerator, denominator).
 QUANTILES = (("p50", 50, 100), ("p90", 90, 100), ("p99", 99, 100))
-# Sketch accuracy: a returned value's rank is within n / _ACCURACY of the target.
-_ACCURACY = 1_000_000
-# Half-width of the band around each wanted quantile, as a share of the region.
-_BAND = 0.00002
-_NARROW_MIN = 200_000
 
 
 def approx_distinct(column: str) -> F.Column:
@@ -87,52 +79,14 @@ def approx_order_cost_quantiles(tables: RawTables, config: MartConfig = DEFAULT_
     return agg.select("region", "orders", *[F.col("qs")[i].alias(name) for i, (name, _, _) in enumerate(QUANTILES)])
 
 
-def order_cost_quantiles(tables: RawTables, config: MartConfig = DEFAULT_CONFIG, *,
-                         narrow_min: int = _NARROW_MIN, band: float = _BAND,
-                         accuracy: int = _ACCURACY) -> DataFrame:
+def order_cost_quantiles(tables: RawTables, config: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exact median, 90th and 99th percentile of delivered order cost per top region.
 
     The value at position ``ceil(q * n)`` of the region's costs in ascending
-    order, counting from 1.  Regions with at least ``narrow_min`` orders are
-    narrowed to ``q +- band`` by a sketch of the given ``accuracy``; the band
-    must exceed ``1 / accuracy`` by enough that ``band * narrow_min >= 2``.
+    order, counting from 1.
     """
-    costs = delivered_order_costs(tables, config)
-    edges = []
-    for _, num, den in QUANTILES:
-        q = num / den
-        edges += [max(q - band, 0.0), min(q + band, 1.0)]
-    stats = costs.groupBy("region").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("cost").alias("lowest"),
-        F.max("cost").alias("highest"),
-        F.percentile_approx("cost", edges, accuracy).alias("edges"),
-    )
-    small = F.col("n") < narrow_min
-    bands = [
-        F.struct(
-            F.lit(name).alias("quantile"),
-            # ceil(num * n / den) in integers
-            integral_div(F.col("n") * F.lit(num) + F.lit(den - 1), F.lit(den)).alias("position"),
-            F.when(small, F.col("lowest")).otherwise(F.col("edges")[2 * i]).alias("low"),
-            F.when(small, F.col("highest")).otherwise(F.col("edges")[2 * i + 1]).alias("high"),
-        )
-        for i, (name, num, den) in enumerate(QUANTILES)
-    ]
-    # At most top_n_regions x 3 rows: safe to broadcast.
-    band_rows = stats.select("region", "n", F.explode(F.array(*bands)).alias("b")).select("region", "n", "b.*")
-    with_band = costs.join(F.broadcast(band_rows), "region")
-    below = (with_band.where(F.col("cost") < F.col("low"))
-             .groupBy("region", "quantile").agg(F.count(F.lit(1)).alias("below")))
-    inside = with_band.where(F.col("cost").between(F.col("low"), F.col("high")))
-    order = Window.partitionBy("region", "quantile").orderBy("cost", "order_id")
-    ranked = (inside.join(F.broadcast(below), ["region", "quantile"], "left")
-              .withColumn("rank", F.row_number().over(order) + F.coalesce(F.col("below"), F.lit(0))))
-    picked = ranked.where(F.col("rank") == F.col("position"))
-    wide = picked.groupBy("region", "n").agg(
-        *[F.max(F.when(F.col("quantile") == name, F.col("cost"))).alias(name) for name, _, _ in QUANTILES]
-    )
-    return wide.select("region", F.col("n").alias("orders"), *[name for name, _, _ in QUANTILES])
+    placed = positions(delivered_order_costs(tables, config), "region", "cost")
+    return placed.groupBy("region").agg(F.max("total").alias("orders"), *[at_position("cost", num, den).alias(name) for name, num, den in QUANTILES])
 
 
 DELIVERED_ORDER_COSTS_SQL = f"""

@@ -135,10 +135,12 @@ def fit_segments(mart: DataFrame, k: int = 5, seed: int = 7) -> tuple[DataFrame,
     points = points.checkpoint() if spark.sparkContext.getCheckpointDir() else points.cache()
     n = len(SEGMENT_FEATURES)
     try:
+        if points.select("x").distinct().limit(k).count() < k:
+            raise ValueError(f"{k} segments need at least {k} rows that differ in their features")
         model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="v").fit(
             points.select(array_to_vector("x").alias("v")))
         centroids = [list(map(float, c)) for c in model.clusterCenters()]
-        while len(centroids) < k:  # fewer distinct points than k: start the rest anywhere
+        while len(centroids) < k:  # k-means may return fewer centres: start the rest anywhere
             centroids.append(list(centroids[-1]))
         previous = None
         while True:  # each round lowers the summed distance, so this ends

@@ -8,12 +8,16 @@ from the scans to the result at once.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft import schemas
-from martcraft.operators import approx, features, orders, quality, reports
+from martcraft.operators import approx, features, orders, quality, reports, scoring
 from martcraft.operators.models import assign_segments, loyal_customers, score_churn
+from martcraft.operators.training import churn_examples
 from martcraft.plans import pipeline
+from martcraft.plans.cleaning import clean_tables
 from martcraft.plans.incremental import IncrementalMart, merge_by_load_time
 from martcraft.plans.modeling import (
     CENTROIDS,
@@ -101,6 +105,16 @@ def mart_diff(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.mart_diff_since(_tables(spark, root))
 
 
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each mart feature moved since July 2024."""
+    tables = _tables(spark, root)
+    return scoring.feature_drift(features.user_features_as_of(tables), features.user_features(tables))
+
+
+def rfm_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.rfm_segments(_mart(spark, root))
+
+
 # Reports.
 
 def segment_report(spark: SparkSession, root: str) -> DataFrame:
@@ -235,6 +249,23 @@ def incremental_mart_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_by_load_time(merger, feed, months=6)
 
 
+def timed_tables(spark: SparkSession, root: str):
+    """The raw tables with the times at which orders and reviews became known."""
+    return replace(_tables(spark, root), orders=read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_TIMED),
+                   reviews=read_declared(spark, root, "order_reviews", schemas.ORDER_REVIEWS_TIMED))
+
+
+def churn_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Stores monthly churn examples and returns the stored rows."""
+    store = store_for(spark, root)
+    store.write("churn_training_set", churn_examples(timed_tables(spark, root)))
+    return store.read("churn_training_set")
+
+
+def clean_source_tables(spark: SparkSession, root: str) -> DataFrame:
+    return clean_tables(spark, root, store_for(spark, root))
+
+
 # Models.
 
 def churn_model(spark: SparkSession, root: str) -> DataFrame:

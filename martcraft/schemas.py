@@ -28,6 +28,11 @@ MARKET_ORDERS_LOADED = T.StructType(MARKET_ORDERS.fields + [
     T.StructField("loaded_ts", T.TimestampNTZType()),
 ])
 
+# The order feed and reviews with every time at which a row became known.
+MARKET_ORDERS_TIMED = T.StructType(MARKET_ORDERS_LOADED.fields + [
+    T.StructField("order_delivered_ts", T.TimestampNTZType()),
+])
+
 ORDER_ITEMS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("price", MONEY),
@@ -39,6 +44,10 @@ ORDER_REVIEWS = T.StructType([
     T.StructField("review_score", T.IntegerType()),
 ])
 
+ORDER_REVIEWS_TIMED = T.StructType(ORDER_REVIEWS.fields + [
+    T.StructField("review_ts", T.TimestampNTZType()),
+])
+
 ORDER_PAYMENTS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("payment_sequential", T.IntegerType()),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import duckdb
+from pyspark.sql import functions as F
 
 from martcraft.operators import approx, features, reports
 from martcraft.sources.raw import load_raw_tables
@@ -22,15 +24,14 @@ def _brute_quantiles(rows):
     return out
 
 
-def test_exact_quantiles_match_brute_force_with_and_without_narrowing(spark, data_dir):
+def test_exact_quantiles_match_brute_force(spark, data_dir):
     tables = load_raw_tables(spark, str(data_dir / "odd"))
-    costs = [(r.region, r.cost) for r in approx.delivered_order_costs(tables).collect()]
-    want = _brute_quantiles(costs)
-    whole = {r.region: (r.orders, r.p50, r.p90, r.p99) for r in approx.order_cost_quantiles(tables).collect()}
-    narrowed = {r.region: (r.orders, r.p50, r.p90, r.p99)
-                for r in approx.order_cost_quantiles(tables, narrow_min=100, band=0.02, accuracy=10_000).collect()}
-    assert whole == want
-    assert narrowed == want
+    # Once as they are, and once with most orders at one price.
+    for items in (tables.items, tables.items.withColumn("price", F.when(F.col("order_id") % 5 > 0, 100).otherwise(F.col("price")).cast("decimal(18,2)"))
+                  .withColumn("delivery_cost", F.lit(0).cast("decimal(18,2)"))):
+        priced = replace(tables, items=items)
+        want = _brute_quantiles([(r.region, r.cost) for r in approx.delivered_order_costs(priced).collect()])
+        assert {r.region: (r.orders, r.p50, r.p90, r.p99) for r in approx.order_cost_quantiles(priced).collect()} == want
 
 
 def test_exact_quantiles_agree_with_sql(spark, data_dir):

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from martcraft.operators import features, models
 from martcraft.plans import modeling
 from martcraft.sources.raw import load_churn_labels, load_raw_tables
@@ -83,3 +85,10 @@ def test_loyal_customers_match_the_rule(spark, data_dir):
         if r.total_orders >= 3 and days is not None and days >= 30 and r.num_canceled_orders == 0 and rated_ok:
             want.add((r.user_id, r.region))
     assert got == want and got
+
+
+def test_too_few_distinct_rows_for_the_segments(spark, data_dir):
+    mart = features.user_features(load_raw_tables(spark, str(data_dir / "sf0.001"))).limit(3)
+    repeated = mart.crossJoin(spark.range(20)).drop("id")  # sixty rows, three of them distinct
+    with pytest.raises(ValueError):
+        models.fit_segments(repeated, 5)
