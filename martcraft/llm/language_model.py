@@ -238,21 +238,30 @@ def _known_parts(docs: DataFrame, model: ClassModel) -> DataFrame:
     def of_batches(batches):
         known_words, absent = common.value, (-1, 0)
         start = known_words.get(_END, (classes - 1, 0))[0]
-        for batch in batches:
-            rows = []
+        fields = [("place", pa.int32()), ("before", pa.int32()), ("after", pa.int32()), ("word", pa.string())]
+        # A few hundred texts at a time, as columns: their uncommon words take much memory as single objects.
+        for batch in (whole.slice(i, 300) for whole in batches for i in range(0, whole.num_rows, 300)):
+            sizes, steps, others, words = [], [], [], []
             for text in batch.column(2).to_pylist():
                 found = tokens(text)
                 pairs = np.array([known_words.get(t, absent) for t in found])
                 own, known = np.append(start, pairs[:, 0]), pairs[:, 1] > 0
-                steps = (own[:-1] * classes + own[1:])[(own[:-1] >= 0) & (own[1:] >= 0)].astype(np.int32)
-                others = [{"place": i, "before": int(own[i]), "after": int(own[i + 2]) if i + 2 < len(own) else -2, "word": found[i]}
-                          for i in np.nonzero(~known)[0].tolist()]
-                rows.append((len(found), int(known.sum()), float(np.log10(pairs[known, 1] + ADDED).sum()), steps, others))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.struct(
-                [("place", pa.int32()), ("before", pa.int32()), ("after", pa.int32()), ("word", pa.string())])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)],
-                                             ["doc_id", "held_out", "n_tokens", "known", "counts_log", "steps", "others"])
+                steps.append((own[:-1] * classes + own[1:])[(own[:-1] >= 0) & (own[1:] >= 0)])
+                place = np.nonzero(~known)[0]
+                # The end token, the last one, is always common, so every other word has a successor.
+                others.append(np.stack([place, own[place], own[np.minimum(place + 2, len(own) - 1)]]))
+                words += [found[i] for i in place.tolist()]
+                sizes.append((len(found), int(known.sum()), float(np.log10(pairs[known, 1] + ADDED).sum())))
+
+            def lists(parts, values):
+                return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(p.shape[-1] for p in parts)]), pa.int32()), values)
+
+            joined = [pa.array(column.astype(np.int32)) for column in np.concatenate([np.zeros((3, 0)), *others], 1)]
+            counts = [pa.array(c, t) for c, t in zip(zip(*sizes), (pa.int64(), pa.int64(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], *counts, lists(steps, pa.array(np.concatenate(steps).astype(np.int32))),
+                 lists(others, pa.StructArray.from_arrays([*joined, pa.array(words, pa.string())], fields=[pa.field(*f) for f in fields]))],
+                ["doc_id", "held_out", "n_tokens", "known", "counts_log", "steps", "others"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(of_batches, f"doc_id {kind}, held_out boolean, n_tokens bigint, known bigint, counts_log double, steps array<int>, "
