@@ -77,3 +77,33 @@ def test_size_bounds_drop_no_match(spark):
     found = {r.doc_id: round(r.dice, 9) for r in licences.find_notices(corpus.documents(spark, texts)).collect()}
     best = {i: max(2 * len(bigrams(t) & bigrams(n)) / max(1, len(bigrams(t)) + len(bigrams(n))) for _, n in licences.NOTICES) for i, t in enumerate(texts)}
     assert found == {i: round(d, 9) for i, d in best.items() if d >= licences.MIN_DICE}
+
+
+def test_common_notices_get_their_own_licence(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "Licensed under the Apache 2.0 license.": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "SPDX-License-Identifier: AGPL-3.0-only": "AGPL-3.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "To the extent possible under law, Jane Roe has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "Licensed under the BSD 2-Clause License.": "BSD-2-Clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies.": "ISC",
+    }
+    texts = [f"Some text before.\n\n{notice}\n\nAnd after." for notice in notices] + ["Nothing of the kind here."]
+    found = {r.doc_id: r.licence for r in licences.find_notices(corpus.documents(spark, texts)).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
+def test_words_tell_every_match(spark):
+    """Whatever bigrams a match lacks, it holds one of the words."""
+    sets = [r.template for r in licences.templates(spark).select("template").distinct().collect()]
+    words = set(licences.telling_words(sets))
+    for bigrams in sets:
+        without = sum(not words & set(b.split()) for b in bigrams)
+        assert without < len(bigrams) * licences.MIN_DICE / (2 - licences.MIN_DICE)
