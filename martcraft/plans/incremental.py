@@ -31,8 +31,8 @@ simply run again; a batch already in the log is skipped, so re-running a
 finished batch changes nothing.
 
 Items, reviews, payments and users are read whole at each run.  Merging by load
-time starts after the newest row already merged, whatever the windows of earlier
-runs were, and ends by recomputing the keys of orders whose items, reviews or
+time starts at the newest row already merged, whatever the windows of earlier
+runs were, leaves out the rows merged with that load time, and ends by recomputing the keys of orders whose items, reviews or
 payments changed since the last run: reviews, for one, arrive after their order.
 Before its first merge, a run compares the users with that copy: orders of buyers
 that are new, gone or changed are counted anew in their regions, and the keys they
@@ -43,6 +43,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
@@ -56,13 +57,14 @@ from martcraft.functions.joins import filter_by_keys
 from martcraft.operators.features import user_features_from_scoped
 from martcraft.operators.orders import rank_regions, status_matched_pairs
 from martcraft.plans.pipeline import MART_TABLE
-from martcraft.schemas import MART, MART_COLUMNS, MARKET_ORDERS, USERS
+from martcraft.schemas import MARKET_ORDERS, MARKET_ORDERS_LOADED, MART, MART_COLUMNS, USERS
 from martcraft.session import checkpoint_dir
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
 _LOG_SCHEMA = "batch_id string, committed_ns long, mart_path string, regions array<string>, counts_path string, users_path string"
-_THROUGH = "loaded-through-%Y%m%dT%H%M%S.%f"  # batch id of a load-time window, by its end
+# Batch id of a load-time window, by its end; more rows with that very load time make a batch with "~" and a number.
+_THROUGH = "loaded-through-%Y%m%dT%H%M%S.%f"
 _COUNTS_SCHEMA = "region string, order_count long"
 
 
@@ -150,7 +152,27 @@ class IncrementalMart:
 
     def loaded_through(self) -> datetime | None:
         """Load time up to which ``merge_by_load_time`` has merged the feed."""
-        return max((datetime.strptime(b, _THROUGH) for b in self.finished_batches() if b.startswith("loaded-through-")), default=None)
+        return max((datetime.strptime(b.split("~")[0], _THROUGH) for b in self.finished_batches() if b.startswith("loaded-through-")), default=None)
+
+    def not_merged(self, feed: DataFrame) -> DataFrame:
+        """Rows of ``feed``, which has load times, that are newer than all merged ones, or as new but not among them."""
+        through = self.loaded_through()
+        if through is None:
+            return feed
+        last, names = F.lit(through).cast("timestamp_ntz"), MARKET_ORDERS_LOADED.fieldNames()
+        merged = self.store.read_parts(self.feed_table, self.finished_batches(), MARKET_ORDERS_LOADED).where(F.col("loaded_ts") == last)
+        # A loader stamps many rows alike, and repeated rows count one by one.
+        same = feed.where(F.col("loaded_ts") == last).select(names).exceptAll(merged.select(names))
+        return feed.where(F.col("loaded_ts") > last).select(names).unionByName(same)
+
+    def keep_in_step(self, merge: Callable[[], object]) -> None:
+        """Runs ``merge``, and brings the mart in line with users, items, reviews and payments that changed since the last run."""
+        marks, name = self.child_marks(), f"{self.prefix}_child_marks"
+        if not self.store.exists(name):  # if this run stops, the next one sees what changed after it began
+            self.store.write(name, marks)
+        self.refresh_users()
+        merge()
+        self.refresh_children(marks)
 
     def child_marks(self) -> DataFrame:
         """A checksum of the item, review and payment rows of each order."""
@@ -162,13 +184,12 @@ class IncrementalMart:
     def refresh_children(self, marks: DataFrame) -> None:
         """Recomputes the keys of orders whose checksum in ``marks`` is not the stored one, then stores ``marks``."""
         name = f"{self.prefix}_child_marks"
-        if self.store.exists(name):
-            before = self.store.read(name).select("order_id", F.col("mark").alias("old"))
-            changed = marks.join(before, "order_id", "full").where(~F.col("mark").eqNullSafe(F.col("old"))).select("order_id")
-            if not changed.isEmpty():
-                nothing = self.store.spark.createDataFrame([], MARKET_ORDERS)
-                self.merge(nothing, f"children-{uuid.uuid4().hex}", changed)
-        self.store.write(name, marks)
+        before = self.store.read(name).select("order_id", F.col("mark").alias("old"))
+        changed = marks.join(before, "order_id", "full").where(~F.col("mark").eqNullSafe(F.col("old"))).select("order_id")
+        if not changed.isEmpty():
+            nothing = self.store.spark.createDataFrame([], MARKET_ORDERS)
+            self.merge(nothing, f"children-{uuid.uuid4().hex}", changed)
+            self.store.write(name, marks)
 
     def refresh_users(self) -> None:
         """Brings the mart in line with users that changed since the last merge; once per run."""
@@ -215,7 +236,7 @@ class IncrementalMart:
         config, spark, tables = self.config, self.store.spark, self.tables
         # Without a copy of the users it was made with, a mart is made anew.
         last = log[-1] if log and log[-1]["users_path"] else None
-        feed_path = self.store.write(self.feed_table, batch_orders.select(*MARKET_ORDERS.fieldNames()), part=batch_id)
+        feed_path = self.store.write(self.feed_table, batch_orders.select(*[c for c in MARKET_ORDERS_LOADED.fieldNames() if c in batch_orders.columns]), part=batch_id)
         batch = spark.read.schema(MARKET_ORDERS).parquet(feed_path)
         batch_pairs = self._work_table("batch_pairs", status_matched_pairs(tables.with_orders(batch), config), batch_id)
 
@@ -289,14 +310,15 @@ def merge_by_load_time(mart: IncrementalMart, orders_with_load_time: DataFrame,
     The last window ends at the newest row, so rows that are loaded later into
     the same months are merged by the next run.
     """
-    loaded, through = F.col("loaded_ts"), mart.loaded_through()
-    fresh = orders_with_load_time if through is None else orders_with_load_time.where(loaded > F.lit(through).cast("timestamp_ntz"))
-    mart.refresh_users()
-    marks = mart.child_marks()
+    loaded, fresh = F.col("loaded_ts"), mart.not_merged(orders_with_load_time)
     newest = fresh.agg(F.max(loaded)).first()[0]
-    for lo, hi in loaded_batches(fresh, months):
-        window = (loaded >= F.lit(lo).cast("timestamp_ntz")) & (loaded < F.lit(hi).cast("timestamp_ntz"))
-        end = min(newest, datetime.fromisoformat(hi) - timedelta(microseconds=1))
-        mart.merge(fresh.where(window & (loaded <= F.lit(newest).cast("timestamp_ntz"))), end.strftime(_THROUGH))
-    mart.refresh_children(marks)
+
+    def merge() -> None:
+        for lo, hi in loaded_batches(fresh, months):
+            window = (loaded >= F.lit(lo).cast("timestamp_ntz")) & (loaded < F.lit(hi).cast("timestamp_ntz"))
+            end = min(newest, datetime.fromisoformat(hi) - timedelta(microseconds=1)).strftime(_THROUGH)
+            again = sum(b.split("~")[0] == end for b in mart.finished_batches())
+            mart.merge(fresh.where(window & (loaded <= F.lit(newest).cast("timestamp_ntz"))), f"{end}~{again}" if again else end)
+
+    mart.keep_in_step(merge)
     return mart.current()

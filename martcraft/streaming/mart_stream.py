@@ -5,7 +5,8 @@ files; files are taken in arrival order, at most ``max_files`` per micro-batch i
 micro-batch goes through ``foreachBatch`` into ``IncrementalMart.merge`` keyed
 by the micro-batch id: Spark replays an unfinished micro-batch with the same id
 and the same files after a restart, and the merge log turns a replay of a
-finished one into a no-op, so no row is lost or counted twice.  There is no
+finished one into a no-op, so no row is lost or counted twice.  Users, items,
+reviews and payments that changed are followed with each micro-batch and when a run ends.  There is no
 watermark: a row is merged however late it arrives, and a late earlier order
 moves its person's first order and cohort on the next recompute of that key.
 
@@ -53,10 +54,10 @@ def start_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, sto
     store.  ``name`` keeps the merge state of different streams apart.
     """
     feed = read_feed(spark, feed_dir, max_files)
-    merger = stream_merger(store, tables, config, name)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merger.merge(batch, f"micro-batch {batch_id}")
+        merger = stream_merger(store, tables, config, name)
+        merger.keep_in_step(lambda: merger.merge(batch, f"micro-batch {batch_id}"))
         publish(merger, config)
 
     writer = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -69,4 +70,10 @@ def run_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, store
                     name: str = "feed") -> IncrementalMart:
     """Processes every file now in ``feed_dir``, returns the stream's merge state when done."""
     run_to_end(lambda: start_mart_stream(spark, feed_dir, tables, store, checkpoint, config, max_files, True, name))
-    return stream_merger(store, tables, config, name)
+    merger = stream_merger(store, tables, config, name)
+    if merger.finished_batches():  # users, items, reviews and payments can change without new orders
+        before = len(merger.finished_batches())
+        merger.keep_in_step(lambda: None)
+        if len(merger.finished_batches()) > before:
+            publish(merger, config)
+    return merger

@@ -72,3 +72,30 @@ def test_users_that_arrive_late_move_or_leave(spark, data_dir, store):
         now = replace(tables, users=users)
         merged = merge_by_load_time(IncrementalMart(store, now), feed, months=24)
         assert _rows(merged) == _rows(features.user_features(now))
+
+
+def test_rows_with_one_load_time_over_two_runs(spark, data_dir, store):
+    root = str(data_dir / "sf0.001")
+    tables = load_raw_tables(spark, root)
+    # A loader stamps all rows of a load alike; half of the last load arrives after the first run.
+    feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
+    stamp = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    feed = feed.withColumn("loaded_ts", F.when(F.col("loaded_ts") > stamp, stamp).otherwise(F.col("loaded_ts")))
+    first = feed.where((F.col("loaded_ts") < stamp) | (F.col("order_id") % 2 == 0))
+    want = _rows(features.user_features(tables))
+    merge_by_load_time(IncrementalMart(store, tables), first, months=24)
+    for _ in range(2):  # the second time there is nothing new
+        assert _rows(merge_by_load_time(IncrementalMart(store, tables), feed, months=24)) == want
+
+
+def test_reviews_after_a_first_run_that_stopped(spark, data_dir, store, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    tables = load_raw_tables(spark, root)
+    feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
+    early = IncrementalMart(store, replace(tables, reviews=tables.reviews.where("order_id % 3 > 0")))
+    monkeypatch.setattr(early, "refresh_children", lambda marks: 1 / 0)  # stops before its last step
+    try:
+        merge_by_load_time(early, feed, months=24)
+    except ZeroDivisionError:
+        pass
+    assert _rows(merge_by_load_time(IncrementalMart(store, tables), feed, months=24)) == _rows(features.user_features(tables))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -66,3 +67,15 @@ def test_overlapping_calls_both_see_the_whole_feed(spark, data_dir, store, tmp_p
     with ThreadPoolExecutor(2) as pool:
         first, second = pool.map(call, range(2))
     assert first == second == _rows(features.user_features(tables))
+
+
+def test_reviews_between_two_runs_reach_the_mart(spark, data_dir, store, tmp_path):
+    root = str(data_dir / "sf0.001")
+    tables = load_raw_tables(spark, root)
+    feed = read_declared(spark, root, "market_orders", schemas.MARKET_ORDERS_LOADED)
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    _land(feed, loaded_batches(feed, 24), landing)
+    run_mart_stream(spark, landing, replace(tables, reviews=tables.reviews.where("order_id % 3 > 0")), store, checkpoint)
+    want = features.user_features(tables)
+    assert _rows(run_mart_stream(spark, landing, tables, store, checkpoint).current()) == _rows(want)
+    assert _rows(store.read("region_stats_report")) == _rows(reports.region_stats(want))
