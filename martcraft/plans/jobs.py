@@ -11,11 +11,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martcraft import schemas
 from martcraft.operators import approx, features, orders, quality, reports, scoring
 from martcraft.operators.models import assign_segments, loyal_customers, score_churn
-from martcraft.operators.training import churn_examples
+from martcraft.operators.training import LAST_MONTH as LAST_EXAMPLES, churn_examples
+from martcraft.operators.value import forecast_value, value_examples
 from martcraft.plans import pipeline
 from martcraft.plans.cleaning import clean_tables
 from martcraft.plans.incremental import IncrementalMart, merge_by_load_time
@@ -26,6 +28,7 @@ from martcraft.plans.modeling import (
     load_churn_model,
     load_segments,
     train_and_store_churn_model,
+    train_and_store_value_model,
 )
 from martcraft.plans.snapshots import FIRST_MONTH, LAST_MONTH, monthly_snapshots, store_snapshots
 from martcraft.sources.raw import input_schema_check, load_churn_labels, load_raw_tables, read_declared
@@ -311,3 +314,12 @@ def payment_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeat_purchase_gaps(orders.scoped_orders(_tables(spark, root)))
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Trains and stores the spend model, then forecasts the six months after the last snapshot."""
+    store = store_for(spark, root)
+    store.write("customer_value_examples", value_examples(timed_tables(spark, root)))
+    examples = store.read("customer_value_examples")
+    model = train_and_store_value_model(store, examples)
+    return forecast_value(model, examples.where(F.col("snapshot_month") == F.lit(LAST_EXAMPLES)))

@@ -9,22 +9,26 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from martcraft.operators import models
+from martcraft.operators import models, value
 from martcraft.sources.store import TableStore
 
 CHURN_MODEL = "churn_model"
 CENTROIDS = "segment_centroids"
 SCALING = "segment_scaling"
+VALUE_MODEL = "customer_value_model"
 
 
-def train_and_store_churn_model(store: TableStore, mart: DataFrame, labels: DataFrame) -> PipelineModel:
-    model = models.train_churn_model(mart, labels)
-    path = store.new_path(CHURN_MODEL)
+def _stored(store: TableStore, name: str, model: PipelineModel) -> PipelineModel:
+    path = store.new_path(name)
     model.write().save(path)
-    store.commit(CHURN_MODEL, path)
+    store.commit(name, path)
     return model
 
 
+def train_and_store_churn_model(store: TableStore, mart: DataFrame, labels: DataFrame) -> PipelineModel:
+    return _stored(store, CHURN_MODEL, models.train_churn_model(mart, labels))
+
+
 def load_churn_model(store: TableStore) -> PipelineModel:
     return PipelineModel.load(store.model_path(CHURN_MODEL))
 
@@ -40,3 +44,11 @@ def fit_and_store_segments(store: TableStore, mart: DataFrame, k: int = 5) -> Da
 def load_segments(store: TableStore) -> tuple[list[list[float]], list]:
     """The stored centroids and scaling (a handful of rows each)."""
     return models.centroids_from_rows(store.read(CENTROIDS).collect()), store.read(SCALING).collect()
+
+
+def train_and_store_value_model(store: TableStore, examples: DataFrame) -> PipelineModel:
+    return _stored(store, VALUE_MODEL, value.train_value_model(examples))
+
+
+def load_value_model(store: TableStore) -> PipelineModel:
+    return PipelineModel.load(store.model_path(VALUE_MODEL))
