@@ -4,6 +4,7 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of five template words are hash-joined with those of the benchmark.
 Where windows match, each value behind a placeholder must stand for one value of
 the document throughout, as when a question was copied or given new parameters.
+A copy with a long run of unchanged words counts whatever its values are.
 
 A capital letter inside a sentence marks a name.  At the start of one it may or
 may not, so a document's windows are compared both ways.  Windows are also
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from martcraft.llm.shared import load
 WINDOW_WORDS = 5
 #: Share of an item's windows that must be found in a document.
 MIN_COVERAGE = 0.8
+#: So many unchanged words in a row show a copy even if its values contradict each other.
+COPIED_WORDS = 8
 #: Benchmark items compared in one pass over the documents; more take more passes.
 ITEMS_PER_PASS = 20_000
 _CACHED_WORDS = 500_000
@@ -101,17 +105,23 @@ def _in_windows(marked: np.ndarray, size: int) -> np.ndarray:
     return total[size:] - total[:-size]
 
 
+def _longest_copy(cores: list[str], words: list[str], shift: int) -> int:
+    """Most words in a row that an item, laid ``shift`` words into a text, has in common with it."""
+    same = (cores[i] == _read(words[shift + i])[0] for i in range(max(0, -shift), min(len(cores), len(words) - shift)))
+    return max((sum(run) for _, run in groupby(same)), default=0)
+
+
 class _Benchmark:
     """Template windows of some benchmark items, with the values behind their placeholders."""
 
-    def __init__(self, items: list[tuple[int, str]], window: int):
+    def __init__(self, items: list[tuple[int, str]], window: int, min_words: int):
         cores = sorted({core for _, text in items for core in (_read(w)[0] for w in text.split()) if core})
         self.templates = _Templates({core: i + 4 for i, core in enumerate(cores)})
         self.items, self.windows = [], defaultdict(lambda: defaultdict(set))  # window size -> hash -> (item, place)
         lower = {_read(w)[0] for _, text in items for w in text.split() if _OUTER.sub("", w).islower()} | OPENERS
         for item_id, text in items:
             plain, inside, opening, words = self.templates.of(text)
-            if not len(plain):
+            if len(plain) < max(1, min_words):
                 continue
             cores = [_read(w)[0] for w in words]
             names = {cores[i] for i in np.nonzero(inside)[0]}
@@ -156,7 +166,7 @@ class _Benchmark:
             for shift, places in alignments.items():
                 pairs = {(int(own[p + k]), cores[p + k], _read(words[shift + p + k])[0])
                          for p in places for k in range(size) if own[p + k] <= _UNIT}
-                if len({x[:2] for x in pairs}) == len(pairs):
+                if len({x[:2] for x in pairs}) == len(pairs) or _longest_copy(cores, words, shift) >= COPIED_WORDS:
                     covered |= places
                     changed = max(changed, sum(a != b for _, a, b in pairs))
             if len(covered) >= min_coverage * windows:
@@ -165,12 +175,12 @@ class _Benchmark:
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
-          min_coverage: float = MIN_COVERAGE, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+          min_coverage: float = MIN_COVERAGE, items_per_pass: int = ITEMS_PER_PASS, min_words: int = 1) -> DataFrame:
     """``doc_id, item_id, coverage, changed_values``: a row for each document and item it holds.
 
     ``coverage`` is the share of the item's windows found, ``changed_values``
     the number of placeholders whose value differs.  Null or empty texts hold
-    nothing, and items without a word are in nothing.  Equal rows of ``docs``
+    nothing, and items of fewer than ``min_words`` words are in nothing.  Equal rows of ``docs``
     give equal rows.  The benchmark goes to the tasks in passes of about
     ``items_per_pass`` items, so any size is compared whole.
     """
@@ -183,7 +193,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORD
         some = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()]
 
         def of_batches(batches, some=some):
-            known = _Benchmark(some, window_words)
+            known = _Benchmark(some, window_words, min_words)
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 rows = [(i, *leak) for i, t in zip(ids, batch.column(1).to_pylist()) if t for leak in known.leaks(t, min_coverage)]

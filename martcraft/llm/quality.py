@@ -78,8 +78,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_
 
 
 def judge(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, min_words: int = MIN_WORDS,
-          buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """``docs`` with a struct ``quality`` of counts, score and verdict for each whole text.
+          buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED, into: str = "quality") -> DataFrame:
+    """``docs`` with a struct, named by ``into``, of counts, score and verdict for each whole text.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, characters
     of ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier
@@ -87,7 +87,7 @@ def judge(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, min
     more.  A text fails the base rules (``base_failed``) with fewer than
     ``min_words`` words or with more than half of its words repeated.  Others are
     ``kept`` if their ``score`` is at least ``min_score``.  A null text is an empty one,
-    which fails with score 0.  A column ``quality`` of ``docs`` is replaced.
+    which fails with score 0.  A column of ``docs`` with the struct's name is replaced.
     """
     # As text the table reaches the plan in one piece; Spark parses it once, before the rows.
     table = ",".join(f"{x:.4f}" for x in log_ratios(docs, trusted, buckets, max_trusted))
@@ -110,7 +110,7 @@ def judge(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, min
         return F.struct(*(m[n].alias(n) for n in names), failed.alias("base_failed"),
                         (~failed & (m["score"] >= min_score)).alias("kept"), m["score"].alias("score"))
 
-    return docs.withColumn("quality", _let(_let(words(F.col("text")), measure), decide))
+    return docs.withColumn(into, _let(_let(words(F.col("text")), measure), decide))
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:

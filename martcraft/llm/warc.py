@@ -2,7 +2,8 @@
 
 An archive starts with a skippable frame that holds the dictionary; after it,
 each record is a frame of its own, so a reader can start at any record.  Pages
-with equal payloads are stored once: the others refer to that record.
+with equal payloads are stored once: the others refer to that record.  Archives
+of other writers may hold the dictionary compressed, or have none.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
+from datetime import UTC, datetime
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -24,6 +27,7 @@ SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 8 << 20, 64 << 10
 #: Compressed size at which an archive is closed and the next begun; bounds what a reader holds.
 ARCHIVE_BYTES = 32 << 20
 _DICTIONARY_FRAME, _EMPTY_FRAME = 0x184D2A5D, 0x184D2A50  # skippable frames' magic numbers
+_FRAME = b"\x28\xb5\x2f\xfd"  # how a compressed frame begins
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "record_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string, url string, payload binary"
 
@@ -46,12 +50,12 @@ def _line(text: str) -> str:
     return " ".join(text.split())
 
 
-def _record(page_id, url: str | None, payload: bytes, digest: str, response_id) -> bytes:
+def _record(page_id, url: str | None, payload: bytes, digest: str, response_id, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit with the response's headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     again = page_id != response_id
     block = http if again else http + payload
-    headers = [("WARC-Type", "revisit" if again else "response"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+    headers = [("WARC-Type", "revisit" if again else "response"), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", date),
                ("WARC-Target-URI", _line(url or "")), ("WARC-Payload-Digest", f"sha1:{digest}"),
                *([("WARC-Refers-To", f"<urn:page:{response_id}>"), ("WARC-Profile", _PROFILE)] if again else []),
                ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
@@ -63,11 +67,13 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
 
     Of rows with equal payloads the one with the largest ``page_id`` is the
     response.  A null page is an empty one; a null ``url`` is written as empty,
-    a null id as ``None``.  An archive is closed once it holds ``archive_bytes``,
+    a null id as ``None``.  Repeated rows give a record each, and all records carry
+    the time at which writing began.  An archive is closed once it holds ``archive_bytes``,
     so archives stay small however many pages a task gets.
     """
     bodies = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha1("payload"))
     dictionary = _dictionary(bodies)
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     responses = bodies.groupBy("digest").agg(F.max("page_id").alias("response_id"))
 
     def compress(batches):
@@ -77,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         for batch in batches:
             for page_id, url, payload, digest, response_id in zip(*(c.to_pylist() for c in batch.columns)):
                 digest = base64.b32encode(bytes.fromhex(digest)).decode()
-                archive += packer.compress(_record(page_id, url, payload, digest, response_id))
+                archive += packer.compress(_record(page_id, url, payload, digest, response_id, date))
                 if len(archive) >= archive_bytes:
                     yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)])], ["archive"])
                     archive = bytearray(opening)
@@ -138,9 +144,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column(0):
                 frames = _frames(archive.as_py())
-                magic, dictionary = next(frames, (None, b""))
+                magic, dictionary = first = next(frames)
                 if magic != _DICTIONARY_FRAME:
-                    raise ValueError("the archive does not start with its dictionary")
+                    frames, dictionary = chain([first], frames), b""
+                elif dictionary.startswith(_FRAME):
+                    dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
                 unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
                 rows = []
                 for magic, frame in frames:

@@ -11,15 +11,18 @@ ITEMS = [(1, "A farmer sells 12 eggs for 3 dollars. How much do 36 eggs cost if
 def test_copied_and_changed_questions_are_leaks_but_mixed_values_are_not(spark):
     question = ITEMS[0][1]
     changed = question.replace("12", "10").replace("36", "50").replace("3 dollars", "4 euros")
-    mixed = question.replace("12 customers", "11 customers")
+    mixed = changed.replace("10 customers", "11 customers")  # 12 stands for two numbers
+    one_number = question.replace("12 customers", "11 customers")  # a copy but for one word
     texts = [f"Intro words. {question} And more.", f"Some text\n{changed}", mixed, question[:45], ITEMS[4][1].replace("Maria", "Irina").replace("5 km", "7 miles"),
-             "two, FOUR!", *corpus.odd_texts()]
+             "two, FOUR!", one_number, *corpus.odd_texts()]
     benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     for per_pass in (100, 2):
         found = {(r.doc_id, r.item_id): r.changed_values for r in decontamination.leaks(
             corpus.documents(spark, texts), benchmark, items_per_pass=per_pass).collect()}
-        assert set(found) == {(0, 1), (1, 1), (4, 5), (5, 2)}
+        assert set(found) == {(0, 1), (1, 1), (4, 5), (5, 2), (6, 1)}
         assert found[0, 1] == 0 and found[1, 1] >= 3
+    longer = decontamination.leaks(corpus.documents(spark, texts), benchmark, min_words=5).collect()
+    assert {(r.doc_id, r.item_id) for r in longer} == {(0, 1), (1, 1), (4, 5), (6, 1)}
     assert decontamination.leaks(corpus.empty(spark), benchmark).count() == 0
     assert decontamination.leaks(corpus.documents(spark, texts), benchmark.limit(0)).count() == 0
 
@@ -30,9 +33,10 @@ def test_names_are_found_wherever_they_stand_and_copies_in_any_case(spark):
     second = "A shop sells 12 apples a day. Peter buys 5 of them. How many apples are left for the other people?"
     benchmark = spark.createDataFrame([(1, first), (2, second), (5, ITEMS[4][1]), (6, "Paris")], "item_id bigint, text string")
     texts = [first.replace("Maria", "Irina"), f"Learn How To Count. {first.replace('Maria', 'Will')}", second.replace("Peter", "Irina"),
-             ITEMS[4][1].lower(), ITEMS[4][1].upper().replace("5", "8"), first.title(), first.replace("Maria buys", "Irina buys"), "Rome is old."]
+             ITEMS[4][1].lower(), ITEMS[4][1].upper().replace("5", "8"), first.title(), first.replace("Maria buys", "Irina buys"), "Rome is old.",
+             first.replace("Maria has", "Irina has").replace("Maria", "Olga").replace("5", "6")]
     found = {(r.doc_id, r.item_id) for r in decontamination.leaks(corpus.documents(spark, texts), benchmark).collect()}
-    assert found == {(0, 1), (1, 1), (2, 2), (3, 5), (4, 5), (5, 1)}
+    assert found == {(0, 1), (1, 1), (2, 2), (3, 5), (4, 5), (5, 1), (6, 1)}
 
 
 def test_chain_finds_toxic_texts_it_has_not_seen(spark):

@@ -3,9 +3,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
 
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -72,8 +74,22 @@ def test_archives_round_trip(spark, tmp_path):
         assert r.payload == (body if i == first else None)
 
 
+def test_archives_with_a_compressed_dictionary_or_none_are_read(spark, tmp_path):
+    bodies = [f"<p>page {i} of a small made-up site</p>".encode() * 3 for i in range(200)]
+    records = [warc._record(i, "u", b, base64.b32encode(hashlib.sha1(b).digest()).decode(), i, "2024-05-01T00:00:00Z") for i, b in enumerate(bodies)]
+    trained = zstandard.train_dictionary(2_000, records)
+    packed = zstandard.ZstdCompressor().compress(trained.as_bytes())
+    for name, opening, packer in (("compressed", struct.pack("<II", 0x184D2A5D, len(packed)) + packed, zstandard.ZstdCompressor(dict_data=trained)),
+                                  ("none", b"", zstandard.ZstdCompressor())):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.warc.zst").write_bytes(opening + b"".join(map(packer.compress, records)))
+        rows = warc.read_archives(spark, str(tmp_path / name)).collect()
+        assert sorted((int(r.record_id), bytes(r.payload)) for r in rows) == list(enumerate(bodies))
+
+
 def test_damaged_archives_are_refused():
-    record = warc._record(1, "u", b"body", base64.b32encode(hashlib.sha1(b"body").digest()).decode(), 1)
+    record = warc._record(1, "u", b"body", base64.b32encode(hashlib.sha1(b"body").digest()).decode(), 1, "2024-05-01T00:00:00Z")
+    assert b"\r\nWARC-Date: 2024-05-01T00:00:00Z\r\n" in record
     assert warc._parsed(record)[0] == "1"
     for damaged in (record[:-1], record.replace(b"body", b"bodi"), record.replace(b"WARC/1.1", b"X")):
         with pytest.raises(ValueError):
