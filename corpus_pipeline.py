@@ -17,7 +17,9 @@ from martcraft.llm.shared import load, stored
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that fail the repetition and length limits or read unlike trusted documents."""
-    return quality.judge(docs, quality.trusted_ids(spark, sf_dir)).where("quality.kept").select(docs.columns)
+    verdict = "_".join(["verdict", *docs.columns])  # longer than the name of any column, so it replaces none
+    judged = quality.judge(docs, quality.trusted_ids(spark, sf_dir), into=verdict)
+    return judged.where(F.col(f"`{verdict}`.kept")).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, copied or with new parameters."""
-    leaks = decontamination.leaks(docs, load(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """Drops documents that hold a benchmark item, copied or with new parameters.
+
+    Items shorter than a window, such as a mere name, are no reason to drop a document.
+    """
+    benchmark = load(spark, sf_dir, "benchmark")
+    leaks = decontamination.leaks(docs, benchmark, min_words=decontamination.WINDOW_WORDS).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
