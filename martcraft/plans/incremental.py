@@ -11,10 +11,12 @@ replaces exactly its own rows:
 * the batch's scratch tables (its pairs, touched keys and their rows), written
   once and read back to cut lineage, in the session's checkpoint folder when
   one is set; region counts go to fresh folders that only the journal refers to;
-* ``<prefix>_merge_journal``: an append-only JSON log, one row per finished
-  batch with the mart version, the region counts it produced and the copy of
+* ``<prefix>_merge_log``: an append-only JSON log, one row per finished
+  batch with the mart's folders, the region counts it produced and the copy of
   the users they were made with;
-* ``product_user_features``: the mart, one new version per batch.
+* ``product_user_features``: the mart, in buckets by person.  A batch writes new
+  folders for the buckets of the persons it touches; its version is made of these
+  and the folders of all other buckets as they were.
 
 Per batch, only the batch's rows are joined and shuffled.  Region counts grow
 by the batch's (region, order) pairs not seen before, found by looking the
@@ -23,8 +25,8 @@ touches are recomputed (plus every key of a region entering the top
 regions), from the stored feed rows of their buyers and the child rows of
 their orders; other rows are carried over and rows of regions that leave are
 dropped.  Key lists are broadcast when a count shows them small, and
-shuffled otherwise.  Reading the stored feed and rewriting the mart remain
-proportional to their sizes; both are narrow scans or plain writes.
+shuffled otherwise.  The stored feed is still read whole, in a narrow scan.  All
+buckets are rewritten only when the top regions change.
 
 Every write is committed before the log row, so a run stopped at any point is
 simply run again; a batch already in the log is skipped, so re-running a
@@ -41,6 +43,7 @@ had and have are recomputed.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -49,7 +52,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.config import DEFAULT_CONFIG, MartConfig
@@ -62,7 +65,9 @@ from martcraft.session import checkpoint_dir
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
-_LOG_SCHEMA = "batch_id string, committed_ns long, mart_path string, regions array<string>, counts_path string, users_path string"
+_LOG_SCHEMA = ("batch_id string, committed_ns long, mart_paths array<string>, buckets int, regions array<string>, "
+               "counts_path string, users_path string")
+BUCKETS = 32
 # Batch id of a load-time window, by its end; more rows with that very load time make a batch with "~" and a number.
 _THROUGH = "loaded-through-%Y%m%dT%H%M%S.%f"
 _COUNTS_SCHEMA = "region string, order_count long"
@@ -75,17 +80,25 @@ def _key_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return filter_by_keys(rows, k, on, how)
 
 
+def _bucket_of(path: str) -> int | None:
+    """The bucket whose folder or file this is; None for rows outside any bucket."""
+    found = re.search(r"/bucket=(\d+)(/[^/]*)?$", path)
+    return int(found[1]) if found else None
+
+
 class IncrementalMart:
     """Merges batches of the order feed into the stored mart."""
 
     def __init__(self, store: TableStore, tables: RawTables, config: MartConfig = DEFAULT_CONFIG,
-                 prefix: str = "mart"):
+                 prefix: str = "mart", buckets: int = BUCKETS):
+        """``buckets``: into how many parts the mart is cut; with more, a small batch rewrites less."""
         self.store = store
         self.tables = tables
         self.config = config
         self.prefix = prefix
         self.feed_table = f"{prefix}_order_feed"
-        self.journal = f"{prefix}_merge_journal"
+        self.journal = f"{prefix}_merge_log"
+        self.buckets = buckets
         self.users_path: str | None = None  # copy of this run's users, once the mart agrees with them
 
     def _log_dir(self) -> str:
@@ -107,7 +120,18 @@ class IncrementalMart:
         spark = self.store.spark
         if not log:
             return spark.createDataFrame([], MART)
-        return spark.read.parquet(log[-1]["mart_path"]).select(*MART_COLUMNS)
+        return spark.read.parquet(*log[-1]["mart_paths"]).select(*MART_COLUMNS)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+
+    def _write_buckets(self, rows: DataFrame) -> list[str]:
+        """Writes mart rows into a folder for each bucket that has any, and returns these folders."""
+        path = self.store.new_path(MART_TABLE)
+        rows = rows.select(*MART_COLUMNS, self._bucket().alias("bucket"))
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        files = self.store.spark.read.schema(MART).parquet(path).inputFiles()
+        return [f"{path}/bucket={b}" for b in sorted({_bucket_of(f) for f in files})]
 
     def _work_path(self, name: str, df: DataFrame, batch_id: str) -> str:
         """Writes a batch work table to a fresh folder; only the log row refers to it."""
@@ -261,8 +285,31 @@ class IncrementalMart:
             touched = touched.unionByName(moved.where(F.col("region").isin(*kept_regions)).select("user_id", "region"))
         touched = self._work_table("touched", touched.distinct(), batch_id)
 
+        if last is None or last["buckets"] != self.buckets or previous_regions != set(kept_regions):
+            rewritten = {*range(self.buckets), None}
+        else:
+            rewritten = {r.bucket for r in touched.select(self._bucket().alias("bucket")).distinct().collect()}
+        mart_paths = last["mart_paths"] if last is not None else []
+        if rewritten:
+            replaced = mart_paths if None in rewritten else [p for p in mart_paths if _bucket_of(p) in {*rewritten, None}]
+            recomputed = self._recomputed(touched, all_feed, batch_id)
+            if replaced:
+                previous = spark.read.parquet(*replaced).where(F.col("region").isin(*kept_regions))
+                recomputed = _key_filter(previous, touched, "left_anti").select(*MART_COLUMNS).unionByName(recomputed)
+            mart_paths = [p for p in mart_paths if p not in replaced] + self._write_buckets(recomputed)
+            # A mart without rows is an empty file, which still has the columns.
+            mart_paths = mart_paths or [self._work_path("empty", spark.createDataFrame([], MART), batch_id)]
+            self.store.commit(MART_TABLE, mart_paths)
+        row = [(batch_id, time.time_ns(), mart_paths, self.buckets, kept_regions, counts_path, users_path)]
+        # The log row is appended last: it is what makes the batch finished.
+        spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_dir())
+        return True
+
+    def _recomputed(self, touched: DataFrame, feed: DataFrame, batch_id: str) -> DataFrame:
+        """The mart rows of the ``touched`` keys, from all their orders in ``feed``."""
+        tables, config = self.tables, self.config
         buyers = _key_filter(tables.users, touched, "left_semi").select("buyer_id").distinct()
-        feed_rows = filter_by_keys(all_feed, buyers, "buyer_id")
+        feed_rows = filter_by_keys(feed, buyers, "buyer_id")
         scoped = _key_filter(status_matched_pairs(tables.with_orders(feed_rows), config), touched, "left_semi")
         scoped = self._work_table("touched_rows", scoped, batch_id)
         order_ids = scoped.select("order_id").distinct()
@@ -273,18 +320,7 @@ class IncrementalMart:
             reviews=filter_by_keys(tables.reviews, order_ids, "order_id", key_rows=n_ids),
             payments=filter_by_keys(tables.payments, order_ids, "order_id", key_rows=n_ids),
         )
-        recomputed = user_features_from_scoped(scoped, children, config)
-
-        if last is not None:
-            previous = spark.read.parquet(last["mart_path"]).where(F.col("region").isin(*kept_regions))
-            kept = _key_filter(previous, touched, "left_anti").select(*MART_COLUMNS)
-        else:
-            kept = spark.createDataFrame([], MART)
-        mart_path = self.store.write(MART_TABLE, kept.unionByName(recomputed))
-        row = [(batch_id, time.time_ns(), mart_path, kept_regions, counts_path, users_path)]
-        # The log row is appended last: it is what makes the batch finished.
-        spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_dir())
-        return True
+        return user_features_from_scoped(scoped, children, config)
 
 
 def loaded_batches(orders_with_load_time: DataFrame, months: int = 3) -> list[tuple[str, str]]:

@@ -17,7 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "part string, version string, path string"
+# ``path`` stands in logs written before a version could have several folders.
+_COMMIT_SCHEMA = "part string, version string, path string, paths array<string>"
 _WHOLE = "_whole"
 
 
@@ -38,9 +39,10 @@ class TableStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         return f"{self._table_dir(name)}/data/{part or _WHOLE}/{version}"
 
-    def commit(self, name: str, path: str, part: str | None = None) -> None:
+    def commit(self, name: str, paths: str | list[str], part: str | None = None) -> None:
+        """Makes one folder, or several together, the newest version of ``name`` (or of its ``part``)."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        row = [(part or _WHOLE, version, path)]
+        row = [(part or _WHOLE, version, None, [paths] if isinstance(paths, str) else paths)]
         (self.spark.createDataFrame(row, _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").json(self._commit_dir(name)))
 
@@ -51,18 +53,19 @@ class TableStore:
         self.commit(name, path, part)
         return path
 
-    def latest_paths(self, name: str) -> dict[str, str]:
-        """Newest committed folder of each part; empty when nothing is committed."""
+    def latest_paths(self, name: str) -> dict[str, list[str]]:
+        """Newest committed folders of each part; empty when nothing is committed."""
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_dir(name))
-            newest = commits.groupBy("part").agg(F.max_by("path", "version").alias("path"))
-            return {r.part: r.path for r in newest.collect()}
+            folders = F.coalesce("paths", F.array("path"))
+            newest = commits.groupBy("part").agg(F.max_by(folders, "version").alias("paths"))
+            return {r.part: r.paths for r in newest.collect()}
         except AnalysisException:
             return {}
 
     def read_parts(self, name: str, parts: set[str], schema=None) -> DataFrame | None:
         """Newest version of the named ``parts`` of ``name``; None if none is committed."""
-        paths = [p for part, p in self.latest_paths(name).items() if part in parts]
+        paths = [p for part, folders in self.latest_paths(name).items() if part in parts for p in folders]
         if not paths:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -75,7 +78,7 @@ class TableStore:
         paths = self.latest_paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(*sorted(paths.values()))
+        return self.spark.read.parquet(*sorted(sum(paths.values(), [])))
 
     def register(self, name: str) -> DataFrame:
         """Makes the newest version of ``name`` visible to SQL as a view of that name."""
@@ -88,7 +91,7 @@ class TableStore:
         paths = self.latest_paths(name)
         if not paths:
             raise FileNotFoundError(f"model {name!r} has no committed version under {self.root}")
-        return paths[_WHOLE]
+        return paths[_WHOLE][0]
 
 
 def default_store_root(spark: SparkSession, inputs: str) -> str:

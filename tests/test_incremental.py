@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from martcraft import schemas
-from martcraft.operators import features
+from martcraft.operators import features, orders
 from martcraft.plans.incremental import IncrementalMart, loaded_batches, merge_by_load_time
 from martcraft.sources.raw import load_raw_tables, read_declared
 
@@ -99,3 +99,32 @@ def test_reviews_after_a_first_run_that_stopped(spark, data_dir, store, monkeypa
     except ZeroDivisionError:
         pass
     assert _rows(merge_by_load_time(IncrementalMart(store, tables), feed, months=24)) == _rows(features.user_features(tables))
+
+
+def test_small_batch_rewrites_only_the_buckets_of_its_persons(spark, data_dir, store):
+    root = str(data_dir / "sf0.001")
+    tables = load_raw_tables(spark, root)
+    late = orders.scoped_orders(tables).agg(F.min("order_id")).first()[0]
+    merger = IncrementalMart(store, tables, buckets=8)
+    merger.merge(tables.orders.where(F.col("order_id") != late), "most")
+    before = set(merger.current().inputFiles())
+    merger.merge(tables.orders.where(F.col("order_id") == late), "one order")
+    after = set(merger.current().inputFiles())
+    assert len(before) == 8 and len(after - before) == len(before - after) == 1
+    want = _rows(features.user_features(tables))
+    assert _rows(merger.current()) == _rows(store.read("product_user_features")) == want
+    merger.merge(tables.orders.limit(0), "nothing")
+    assert set(merger.current().inputFiles()) == after
+    # Another number of buckets takes over all rows.
+    more = IncrementalMart(store, tables, buckets=16)
+    more.merge(tables.orders.limit(0), "nothing again")
+    assert len(more.current().inputFiles()) == 16 and _rows(more.current()) == want
+
+
+def test_mart_without_rows(spark, data_dir, store):
+    tables = load_raw_tables(spark, str(data_dir / "sf0.001"))
+    merger = IncrementalMart(store, tables)
+    merger.merge(tables.orders.limit(0), "nothing")
+    assert _rows(merger.current()) == _rows(store.read("product_user_features")) == []
+    merger.merge(tables.orders, "all")
+    assert _rows(merger.current()) == _rows(features.user_features(tables))
