@@ -271,9 +271,15 @@ def clean_source_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Models.
 
+def _mart_for_models(spark: SparkSession, root: str) -> DataFrame:
+    """The mart, built and stored once, as training reads it many times."""
+    store = store_for(spark, root)
+    return spark.read.parquet(store.write("model_customers", _mart(spark, root)))
+
+
 def churn_model(spark: SparkSession, root: str) -> DataFrame:
     """Trains and stores the churn model, then scores every mart row."""
-    mart = _mart(spark, root)
+    mart = _mart_for_models(spark, root)
     model = train_and_store_churn_model(store_for(spark, root), mart, load_churn_labels(spark, root))
     return score_churn(model, mart)
 
@@ -287,7 +293,7 @@ def churn_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_segmentation_kmeans(spark: SparkSession, root: str) -> DataFrame:
-    return fit_and_store_segments(store_for(spark, root), _mart(spark, root))
+    return fit_and_store_segments(store_for(spark, root), _mart_for_models(spark, root))
 
 
 def user_segment_assignment(spark: SparkSession, root: str) -> DataFrame:

@@ -11,10 +11,9 @@ watermark: a row is merged however late it arrives, and a late earlier order
 moves its person's first order and cohort on the next recompute of that key.
 
 After every micro-batch the merge stores a new version of
-``product_user_features``, and the four reports (``segment_report``,
-``region_stats_report``, ``first_month_cohorts_report``,
-``top_customers_report``) are recomputed from it; the mart has one row per
-person and region, not per order.  The region ranking and the source-quality
+``product_user_features``, and the four reports are recomputed from it and stored
+under the stream's own names (``stream_feed_segment_report`` and so on), apart from
+those of the batch jobs; the mart has one row per person and region, not per order.  The region ranking and the source-quality
 counts have their own stateful streams (``state_streams``).
 """
 
@@ -33,10 +32,15 @@ from martcraft.streaming.state_streams import read_feed, run_to_end
 STREAM_OUTPUTS = ("segment_report", "region_stats_report", "first_month_cohorts_report", "top_customers_report")
 
 
-def publish(merger: IncrementalMart, config: MartConfig = DEFAULT_CONFIG) -> None:
+def report_table(report: str, name: str = "feed") -> str:
+    """The table in which the stream called ``name`` keeps a report."""
+    return f"stream_{name}_{report}"
+
+
+def publish(merger: IncrementalMart, config: MartConfig = DEFAULT_CONFIG, name: str = "feed") -> None:
     """Recomputes and stores the four reports from the merged mart."""
-    for name, report in reports_on(merger.current(), config).items():
-        merger.store.write(name, report)
+    for report, rows in reports_on(merger.current(), config).items():
+        merger.store.write(report_table(report, name), rows)
 
 
 def stream_merger(store: TableStore, tables: RawTables, config: MartConfig = DEFAULT_CONFIG,
@@ -58,7 +62,7 @@ def start_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, sto
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merger = stream_merger(store, tables, config, name)
         merger.keep_in_step(lambda: merger.merge(batch, f"micro-batch {batch_id}"))
-        publish(merger, config)
+        publish(merger, config, name)
 
     writer = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="1 minute")
@@ -75,5 +79,5 @@ def run_mart_stream(spark: SparkSession, feed_dir: str, tables: RawTables, store
         before = len(merger.finished_batches())
         merger.keep_in_step(lambda: None)
         if len(merger.finished_batches()) > before:
-            publish(merger, config)
+            publish(merger, config, name)
     return merger

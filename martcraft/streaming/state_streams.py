@@ -3,7 +3,7 @@
 Both keep only what exact counting needs in Spark's checkpointed state store:
 ``dropDuplicates`` remembers the keys already seen (``(region, order_id)`` for
 the ranking, ``order_id`` for the quality counts), partitioned across
-executors, and the streaming aggregation keeps one running count per region
+executors and, with the settings of ``martcraft.session``, on disk rather than in the heap, and the streaming aggregation keeps one running count per region
 or per measure.  A micro-batch therefore touches only the keys it carries,
 whatever the size of the feed so far, and a repeated or late row is counted
 exactly once.  Joins with ``users`` and ``order_items`` are stream-static.
@@ -29,8 +29,8 @@ from martcraft.operators.quality import SOURCE_CHECKS
 from martcraft.sources.raw import RawTables
 from martcraft.sources.store import TableStore
 
-RANKING_TABLE = "region_order_ranking"
-QUALITY_TABLE = "source_quality_report"
+RANKING_TABLE = "stream_region_order_ranking"
+QUALITY_TABLE = "stream_source_quality_report"
 
 
 def read_feed(spark: SparkSession, feed_dir: str, max_files: int | None = None) -> DataFrame:

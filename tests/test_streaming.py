@@ -11,7 +11,15 @@ from martcraft import schemas
 from martcraft.operators import features, orders, quality, reports
 from martcraft.plans.incremental import loaded_batches
 from martcraft.sources.raw import load_raw_tables, read_declared
-from martcraft.streaming import await_query, run_mart_stream, start_quality_stream, start_region_ranking_stream
+from martcraft.streaming import (
+    QUALITY_TABLE,
+    RANKING_TABLE,
+    await_query,
+    report_table,
+    run_mart_stream,
+    start_quality_stream,
+    start_region_ranking_stream,
+)
 
 
 def _rows(df):
@@ -46,12 +54,12 @@ def test_stream_restarts_and_ends_at_batch_results(spark, data_dir, store, tmp_p
 
     mart = features.user_features(tables)
     assert _rows(store.read("product_user_features")) == _rows(mart)
-    assert _rows(store.read("region_order_ranking")) == _rows(orders.region_order_ranking(tables))
-    assert _rows(store.read("source_quality_report")) == _rows(quality.source_quality(tables))
-    assert _rows(store.read("segment_report")) == _rows(reports.segment_report(mart))
-    assert _rows(store.read("region_stats_report")) == _rows(reports.region_stats(mart))
-    assert _rows(store.read("first_month_cohorts_report")) == _rows(reports.first_order_cohorts(mart))
-    assert _rows(store.read("top_customers_report")) == _rows(reports.top_customers(mart))
+    assert _rows(store.read(RANKING_TABLE)) == _rows(orders.region_order_ranking(tables))
+    assert _rows(store.read(QUALITY_TABLE)) == _rows(quality.source_quality(tables))
+    assert _rows(store.read(report_table("segment_report"))) == _rows(reports.segment_report(mart))
+    assert _rows(store.read(report_table("region_stats_report"))) == _rows(reports.region_stats(mart))
+    assert _rows(store.read(report_table("first_month_cohorts_report"))) == _rows(reports.first_order_cohorts(mart))
+    assert _rows(store.read(report_table("top_customers_report"))) == _rows(reports.top_customers(mart))
 
 
 def test_overlapping_calls_both_see_the_whole_feed(spark, data_dir, store, tmp_path):
@@ -78,4 +86,4 @@ def test_reviews_between_two_runs_reach_the_mart(spark, data_dir, store, tmp_pat
     run_mart_stream(spark, landing, replace(tables, reviews=tables.reviews.where("order_id % 3 > 0")), store, checkpoint)
     want = features.user_features(tables)
     assert _rows(run_mart_stream(spark, landing, tables, store, checkpoint).current()) == _rows(want)
-    assert _rows(store.read("region_stats_report")) == _rows(reports.region_stats(want))
+    assert _rows(store.read(report_table("region_stats_report"))) == _rows(reports.region_stats(want))
