@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martcraft.llm.shared import load
+from martcraft.llm.shared import load, stored
 
 WINDOW_WORDS = 5
 #: Share of an item's windows that must be found in a document.
@@ -208,6 +210,31 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORD
     return found
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = WINDOW_WORDS, window_words: int = WINDOW_WORDS,
+                  min_coverage: float = MIN_COVERAGE, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+    """The rows of ``docs`` for which ``leaks`` finds nothing, with all their columns.
+
+    Each row is judged where it is, so no text is shuffled.  If the benchmark
+    takes several passes, each reads the rows that the one before it wrote.
+    """
+    items = benchmark.select("item_id", "text").dropna(subset=["text"]).distinct()
+    passes = -(-max(1, items.count()) // items_per_pass)
+
+    def leaked(some: list[tuple]):
+        def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            known = _Benchmark(some, window_words, min_words)
+            for texts in batches:
+                yield pd.Series([bool(t and known.leaks(t, min_coverage)) for t in texts], dtype=bool)
+
+        return F.pandas_udf(of_batches, "boolean")("text")
+
+    for k in range(passes):
+        docs = docs.where(~leaked([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()]))
+        if k + 1 < passes:
+            docs = stored(docs, "without-leaks")
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return leaks(load(spark, folder, "documents"), load(spark, folder, "benchmark"))

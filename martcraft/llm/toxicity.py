@@ -13,11 +13,13 @@ share of a text's words: a long harmless text may hold a suspect word by chance.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain as joined
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,6 +223,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, p_unfit, p_toxic, toxic``: first whether a text is unfit to read, then whether it is toxic."""
+    return score(docs, _unfit_then_toxic(docs, labels)).withColumn("toxic", F.col("p_toxic") >= threshold)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` doesn't find toxic, with all their columns.
+
+    Each row is judged where it is, so no text is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_unfit_then_toxic(docs, labels))
+
+    @F.pandas_udf("boolean")
+    def toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = _scorer(shared.value)
+        for texts in batches:
+            yield pd.Series([scorer.probabilities(t or "")[-1] >= threshold for t in texts], dtype=bool)
+
+    return docs.where(~toxic("text"))
+
+
+def _unfit_then_toxic(docs: DataFrame, labels: DataFrame) -> Chain:
     graded = labels.select("doc_id", (1 - F.col("quality")).alias("unfit"), "toxic")
-    scored = score(docs, train(docs, graded, ("unfit", "toxic")))
-    return scored.withColumn("toxic", F.col("p_toxic") >= threshold)
+    return train(docs, graded, ("unfit", "toxic"))

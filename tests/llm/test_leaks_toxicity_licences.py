@@ -23,6 +23,10 @@ def test_copied_and_changed_questions_are_leaks_but_mixed_values_are_not(spark):
         assert found[0, 1] == 0 and found[1, 1] >= 3
     longer = decontamination.leaks(corpus.documents(spark, texts), benchmark, min_words=5).collect()
     assert {(r.doc_id, r.item_id) for r in longer} == {(0, 1), (1, 1), (4, 5), (6, 1)}
+    leaking = {r.doc_id for r in longer}
+    for items_per_pass in (1, 1000):
+        clean = decontamination.without_leaks(corpus.documents(spark, texts), benchmark, items_per_pass=items_per_pass)
+        assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - leaking
     assert decontamination.leaks(corpus.empty(spark), benchmark).count() == 0
     assert decontamination.leaks(corpus.documents(spark, texts), benchmark.limit(0)).count() == 0
 
@@ -49,6 +53,7 @@ def test_chain_finds_toxic_texts_it_has_not_seen(spark):
     assert len(rows) == docs.count()
     assert {i for i, t in rows.items() if t} == {k - 1 for k in range(1, 400) if k % 5 == 0}
     assert toxicity.judge(corpus.empty(spark), labels).count() == 0
+    assert {r.doc_id for r in toxicity.without_toxic(docs, labels).collect()} == {i for i, toxic in rows.items() if not toxic}
     assert toxicity.score(docs, toxicity.train(docs, labels.select("doc_id", "toxic").limit(0), ("toxic",))).first().p_toxic == 0.5
 
 
