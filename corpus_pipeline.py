@@ -24,8 +24,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that the classifier chain finds toxic."""
-    judged = toxicity.judge(docs, load(spark, sf_dir, "labels"))
-    return docs.join(judged.where("toxic").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, load(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Items shorter than a window, such as a mere name, are no reason to drop a document.
     """
-    benchmark = load(spark, sf_dir, "benchmark")
-    leaks = decontamination.leaks(docs, benchmark, min_words=decontamination.WINDOW_WORDS).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return decontamination.without_leaks(docs, load(spark, sf_dir, "benchmark"))
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
