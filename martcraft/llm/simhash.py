@@ -115,7 +115,8 @@ def _at_anchors(marks: DataFrame, extra: int, name: str) -> DataFrame:
 def close_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """All pairs ``low, high`` of distinct fingerprints that differ in at most ``max_bits`` bits."""
     at_home, near = _at_anchors(marks, 0, "low"), _at_anchors(marks, max_bits, "high")
-    return (at_home.join(near, "anchor").where(F.col("low") < F.col("high"))
+    # Spark takes the many copies for as few rows as there are fingerprints, and would broadcast them.
+    return (at_home.join(near.hint("merge"), "anchor").where(F.col("low") < F.col("high"))
             .where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits).select("low", "high"))
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from martcraft.llm import graph, simhash
 from tests.llm import corpus
@@ -47,6 +48,13 @@ def test_every_close_pair_is_found(spark):
         assert sorted((r.low, r.high) for r in rows) == sorted(expected)
 
 
+def test_copies_at_anchors_are_never_broadcast(spark):
+    """There are about 65 for each fingerprint, too many for one machine."""
+    marks = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.close_fingerprints(marks)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_cycles_and_odd_links(spark):
     links = [(i, i + 1) for i in range(20)] + [(30, 31), (31, 32), (32, 30), (30, 31), (40, 40), (50, None)]
     found = {r.node: r.root for r in graph.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
