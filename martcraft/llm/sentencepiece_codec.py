@@ -13,7 +13,6 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -24,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martcraft.llm.shared import load
+from martcraft.llm.shared import kept, load
 
 _SPACE = "▁"  # stands for a space in pieces
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}\\n\\t]+|{_SPACE}+|[\\n\\t]")
@@ -106,10 +105,9 @@ class Encoder:
         return list(chain.from_iterable(map(known.__getitem__, words)))
 
 
-@lru_cache(1)
 def _encoder(pieces: Pieces) -> Encoder:
     """One encoder for all tasks of a worker, which keeps its words between them."""
-    return Encoder(pieces)
+    return kept(Encoder, pieces)
 
 
 def _decoded(ids: pa.ListArray, texts: pa.Array) -> list[str]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), "")
 
 
+@lru_cache(1)
+def kept[S, T](make: Callable[[S], T], source: S) -> T:
+    """``make(source)``, which a worker keeps for its next tasks until another call replaces it.
+
+    Workers serve one job after the other, so what each operator remembers would add up.
+    """
+    return make(source)
+
+
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 

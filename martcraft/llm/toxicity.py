@@ -13,7 +13,7 @@ share of a text's words: a long harmless text may hold a suspect word by chance.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain as joined
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martcraft.llm.shared import load
+from martcraft.llm.shared import kept, load
 
 #: Labelled documents learned from at most; also bounds what the driver holds.
 MAX_LABELLED = 20_000
@@ -45,9 +45,8 @@ def word_features(word: str) -> tuple[str, ...]:
     return (word, word + "*") if len(word) == 4 else (word,) if word else ()
 
 
-@lru_cache(_CACHED_WORDS)
-def _remembered_features(word: str) -> tuple[str, ...]:
-    return word_features(word)
+def _remembering(features: Callable[[str], tuple[str, ...]]) -> Callable[[str], tuple[str, ...]]:
+    return lru_cache(_CACHED_WORDS)(features)
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,10 +92,9 @@ class _Scorer:
         return known
 
 
-@lru_cache(1)
 def _scorer(chain: Chain) -> _Scorer:
     """One scorer for all tasks of a worker, which keeps its words between them."""
-    return _Scorer(chain)
+    return kept(_Scorer, chain)
 
 
 def _sigmoid(x):
@@ -146,13 +144,14 @@ def _with_features(docs: DataFrame, keep: dict[str, int] | None = None) -> DataF
     kind = "string" if keep is None else "int"
 
     def of_batches(batches):
+        features_of = kept(_remembering, word_features)
         for batch in batches:
             found, values = [], []
             for text in batch.column(1).to_pylist():
                 mine: Counter = Counter()
                 words = (text or "").split()
                 for word, times in Counter(words).items():
-                    for feature in _remembered_features(word):
+                    for feature in features_of(word):
                         if keep is None or feature in keep:
                             mine[feature if keep is None else keep[feature]] += times
                 found.append(list(mine))

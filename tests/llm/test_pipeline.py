@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 import random
+import weakref
+
+import numpy as np
 
 import corpus_pipeline
+from martcraft.llm import sentencepiece_codec, toxicity
+
+
+def test_a_worker_remembers_the_words_of_one_stage_at_a_time():
+    chain = toxicity.Chain(("toxic",), {}, (np.zeros(1),))
+    scorer = weakref.ref(toxicity._scorer(chain))
+    assert scorer() and toxicity._scorer(chain) is scorer()
+    sentencepiece_codec._encoder(sentencepiece_codec.Pieces({}, {}, 0, ()))
+    assert scorer() is None
 
 
 def test_stages_keep_clean_rows_with_all_their_columns(spark, tmp_path):
