@@ -12,11 +12,13 @@ counted over the whole corpus once all words have theirs.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ MIN_COUNT = 5
 COMMON_WORDS = 50_000
 ADDED = 0.1  # added to each count
 _END = ""  # the token after the last word; no word is empty
-_COUNTED = 500_000
+_COUNTED = 32 << 20  # bytes of text whose words are counted at a time
+_SPLIT = 2 << 20  # bytes of text split into words at a time
+_SHARES = 8  # parts of the words, whose neighbours are sorted one part at a time
 _ASSIGNED = 2_000  # words compared with all classes at a time
 
 
@@ -40,38 +44,68 @@ def tokens(text: str | None) -> list[str]:
     return [*(w.decode() for w in (text or "").encode().lower().split()), _END]
 
 
+def _pieces[T: (pa.Array, pa.RecordBatch)](rows: T, texts: pa.Array, size: int) -> Iterator[T]:
+    """The rows in pieces of about ``size`` bytes of their ``texts``."""
+    read = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(read // size)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        if start < end:
+            yield rows.slice(start, end - start)
+
+
+def numbered_tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The ``tokens`` of all texts in a row, as places in a list of distinct words; that list; where each text ends."""
+    parts, sizes = [], []
+    # A part's words are soon forgotten but for the distinct ones.
+    for part in _pieces(texts, texts, _SPLIT):
+        # With a blank after it, a text splits into its words and an empty string: the end token.
+        ended = pc.binary_join_element_wise(part.cast(pa.string()), "", " ", null_handling="replace")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(ended))
+        coded = split.flatten().dictionary_encode()
+        last = np.cumsum(split.value_lengths().to_numpy()) - 1
+        # A text that begins with white space has an empty string there too.
+        kept = coded.indices.to_numpy() != pc.index(coded.dictionary, _END).as_py()
+        kept[last] = True
+        parts.append(coded.filter(pa.array(kept)))
+        sizes.append(np.diff(np.cumsum(kept)[last], prepend=0))
+    whole = pa.chunked_array(parts).unify_dictionaries().chunks
+    return np.concatenate([part.indices.to_numpy() for part in whole]), whole[0].dictionary, np.cumsum(np.concatenate(sizes))
+
+
+def _numbered_pieces(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The numbered tokens of a column of texts, about ``size`` bytes of text at a time."""
+    for batch in batches:
+        for texts in _pieces(batch.column(0), batch.column(0), size):
+            yield numbered_tokens(texts)[:2]
+
+
+def _places(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each word is in ``known``; the length of ``known`` for one that is not."""
+    return pc.index_in(words, known).fill_null(len(known)).to_numpy()
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n`` over all tokens.  Tasks add up their words before the shuffle."""
 
     def count(batches):
-        def rows():
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
-
-        found: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(tokens(text))
-                if len(found) > _COUNTED:
-                    yield rows()
-                    found = Counter()
-        yield rows()
+        for codes, words in _numbered_pieces(batches, _COUNTED):
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes))], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _bigrams(docs: DataFrame, index: dict[str, int], size: int) -> np.ndarray:
-    """Counts of successive tokens among ``size`` symbols; words outside ``index`` are the last symbol.
+def _bigrams(docs: DataFrame, top: list[str]) -> np.ndarray:
+    """Counts of successive tokens among the ``top`` words; all others are one more symbol, the last.
 
     A text's first token follows the end token of a text before it.
     """
-    start = index.get(_END, size - 1)
+    size, top = len(top) + 1, pa.array(top, pa.string())
 
     def count(batches):
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                codes = np.array([start, *(index.get(t, size - 1) for t in tokens(text))])
-                np.add.at(total, codes[:-1] * size + codes[1:], 1)
+        total, start = np.zeros(size * size, np.int64), _places(pa.array([_END]), top)
+        for codes, words in _numbered_pieces(batches, _SPLIT):
+            symbols = np.append(start, _places(words, top)[codes])
+            total += np.bincount(symbols[:-1] * size + symbols[1:], minlength=size * size)
         cells = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
@@ -147,31 +181,23 @@ def _further_words(docs: DataFrame, core: dict[str, int], table: np.ndarray, min
     classes = len(table)
     last = classes - 1
 
+    names, own = pa.array(core, pa.string()), np.array([*core.values(), last], np.int32)
+
     def count(batches):
-        def rows():
-            keys = np.concatenate([np.zeros(0, np.int64), *found])
-            keys, times = np.unique(keys, return_counts=True)
-            words, starts = np.unique(keys // (2 * classes), return_index=True)
-            names = list(codes)
-            ends = np.append(starts, len(keys)).astype(np.int32)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([names[w] for w in words.tolist()], pa.string()), pa.ListArray.from_arrays(ends, pa.array(keys % (2 * classes), pa.int32())),
-                 pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))], ["word", "sides", "times"])
-
-        codes, found, held = {w: i for i, w in enumerate(core)}, [], 0
-        own = np.array([*core.values(), last])
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                placed = np.array([codes.setdefault(t, len(codes)) for t in tokens(text)])
-                kinds = own[np.minimum(placed, len(core))]
-                other = np.nonzero(placed >= len(core))[0]
+        for codes, words in _numbered_pieces(batches, _COUNTED):
+            places = _places(words, names)
+            kinds, other = own[places][codes], np.flatnonzero((places == len(core))[codes])
+            # Sorting takes the most memory, so it takes a share of the words at a time.
+            for share in range(_SHARES):
+                at = other[codes[other] % _SHARES == share]
                 # The end token is never outside the core, so a word always has a successor.
-                found += [placed[other] * (2 * classes) + kinds[other - 1], placed[other] * (2 * classes) + classes + kinds[other + 1]]
-                held += 2 * len(other)
-            if held > 4 * _COUNTED or len(codes) > _COUNTED:
-                yield rows()
-                codes, found, held = {w: i for i, w in enumerate(core)}, [], 0
-        yield rows()
+                keys = codes[at] * np.int64(2 * classes)
+                keys, times = np.unique(np.concatenate([keys + kinds[at - 1], keys + classes + kinds[at + 1]]), return_counts=True)
+                found, starts = np.unique(keys // (2 * classes), return_index=True)
+                ends = pa.array(np.append(starts, len(keys)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [words.take(pa.array(found)), pa.ListArray.from_arrays(ends, pa.array(keys % (2 * classes), pa.int32())),
+                     pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))], ["word", "sides", "times"])
 
     def assign(batches):
         out, into = table.sum(1), table.sum(0)
@@ -209,7 +235,7 @@ def train(docs: DataFrame, clustered: int = CLUSTERED_WORDS, classes: int = CLAS
     """The classes of all words of ``docs``."""
     # The end token is in the core whatever its count: each text has one.
     top = word_counts(docs).orderBy(F.col("word") != _END, F.desc("n"), "word").limit(clustered).collect()
-    bigrams = _bigrams(docs, {r.word: i for i, r in enumerate(top)}, len(top) + 1)
+    bigrams = _bigrams(docs, [r.word for r in top])
     own = exchange_classes(bigrams, classes)
     member = np.eye(classes)[own]
     core = {r.word: int(c) for r, c in zip(top, own)}
@@ -233,34 +259,32 @@ def _known_parts(docs: DataFrame, model: ClassModel) -> DataFrame:
     the second.  Each other word has its place and the classes before and after
     it, -1 if that neighbour is no common word either.
     """
-    common, classes = docs.sparkSession.sparkContext.broadcast(model.common), len(model.sizes)
+    classes = len(model.sizes)
+    # Any other word has class -1 and no count.
+    common = docs.sparkSession.sparkContext.broadcast((pa.array(model.common, pa.string()), np.array([*model.common.values(), (-1, 0)])))
 
     def of_batches(batches):
-        known_words, absent = common.value, (-1, 0)
-        start = known_words.get(_END, (classes - 1, 0))[0]
-        fields = [("place", pa.int32()), ("before", pa.int32()), ("after", pa.int32()), ("word", pa.string())]
-        # A few hundred texts at a time, as columns: their uncommon words take much memory as single objects.
-        for batch in (whole.slice(i, 300) for whole in batches for i in range(0, whole.num_rows, 300)):
-            sizes, steps, others, words = [], [], [], []
-            for text in batch.column(2).to_pylist():
-                found = tokens(text)
-                pairs = np.array([known_words.get(t, absent) for t in found])
-                own, known = np.append(start, pairs[:, 0]), pairs[:, 1] > 0
-                steps.append((own[:-1] * classes + own[1:])[(own[:-1] >= 0) & (own[1:] >= 0)])
-                place = np.nonzero(~known)[0]
-                # The end token, the last one, is always common, so every other word has a successor.
-                others.append(np.stack([place, own[place], own[np.minimum(place + 2, len(own) - 1)]]))
-                words += [found[i] for i in place.tolist()]
-                sizes.append((len(found), int(known.sum()), float(np.log10(pairs[known, 1] + ADDED).sum())))
-
-            def lists(parts, values):
-                return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(p.shape[-1] for p in parts)]), pa.int32()), values)
-
-            joined = [pa.array(column.astype(np.int32)) for column in np.concatenate([np.zeros((3, 0)), *others], 1)]
-            counts = [pa.array(c, t) for c, t in zip(zip(*sizes), (pa.int64(), pa.int64(), pa.float64()))]
+        names, known = common.value
+        classes_of, logs = known[:, 0].astype(np.int32), np.where(known[:, 1] > 0, np.log10(known[:, 1] + ADDED), 0)
+        start = classes_of[_places(pa.array([_END]), names)]
+        for piece in (p for batch in batches for p in _pieces(batch, batch.column(2), _SPLIT)):
+            codes, words, ends = numbered_tokens(piece.column(2))
+            starts, places = np.append(0, ends[:-1]), _places(words, names)
+            own = np.append(start, classes_of[places][codes])
+            common_token = own >= 0
+            step, other = common_token[:-1] & common_token[1:], ~common_token[1:]
+            place = np.flatnonzero(other)
+
+            def lists(chosen, values):
+                return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(chosen)[ends - 1]), pa.int32()), values)
+
+            # The end token is always common, so every other word has a successor.
+            others = {"place": pa.array((place - np.repeat(starts, ends - starts)[place]).astype(np.int32)), "before": pa.array(own[place]),
+                      "after": pa.array(own[np.minimum(place + 2, len(own) - 1)]), "word": words.take(pa.array(codes[place]))}
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *counts, lists(steps, pa.array(np.concatenate(steps).astype(np.int32))),
-                 lists(others, pa.StructArray.from_arrays([*joined, pa.array(words, pa.string())], fields=[pa.field(*f) for f in fields]))],
+                [*piece.columns[:2], pa.array(ends - starts), pa.array(np.add.reduceat(common_token[1:], starts, dtype=np.int64)),
+                 pa.array(np.add.reduceat(logs[places][codes], starts)), lists(step, pa.array((own[:-1] * classes + own[1:])[step])),
+                 lists(other, pa.StructArray.from_arrays(others.values(), others.keys()))],
                 ["doc_id", "held_out", "n_tokens", "known", "counts_log", "steps", "others"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -130,3 +130,43 @@ def test_words_outside_the_exchange_get_classes_of_their_own(spark):
     # Words whose classes are joined count as those that every task knows.
     few, all_known = ({r.doc_id: r.score for r in language_model.score(docs, held_out, 21, n).collect()} for n in (30, 1000))
     assert few == pytest.approx(all_known)
+
+
+def test_numbered_tokens_are_those_of_each_text(monkeypatch):
+    import pyarrow as pa
+
+    texts = [*corpus.odd_texts(), "  Ends with blanks \r\n", "a\x1cb\x85c\xa0d ÉE\x00", "a  b"]
+    expected = [language_model.tokens(t) for t in texts]
+    for size in (1, 40, language_model._SPLIT):
+        monkeypatch.setattr(language_model, "_SPLIT", size)
+        for kind in (pa.string(), pa.large_string()):
+            codes, words, ends = language_model.numbered_tokens(pa.array(["left out", *texts], kind).slice(1))
+            found = words.take(pa.array(codes)).to_pylist()
+            assert [found[a:b] for a, b in zip([0, *ends], ends)] == expected
+            assert len(set(words.to_pylist())) == len(words)
+
+
+def test_numbering_tokens_takes_less_time_than_a_loop_over_them():
+    import random
+    import time
+    from collections import Counter
+
+    import pyarrow as pa
+
+    rng = random.Random(6)
+    words = [f"Word{i}" for i in range(50_000)]
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(2_000)]
+
+    def seconds(count):
+        began = time.process_time()
+        count()
+        return time.process_time() - began
+
+    column = pa.array(texts)
+    loop = min(seconds(lambda: Counter(t for x in column.to_pylist() for t in language_model.tokens(x))) for _ in range(3))
+    assert min(seconds(lambda: language_model.numbered_tokens(column)) for _ in range(3)) < 0.7 * loop
+
+
+def test_texts_are_scored_when_all_are_held_out_of_training(spark):
+    rows = language_model.score(corpus.documents(spark, ["a b", " ", None]), F.lit(True)).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (1, 0, 0), (3, 0, 0)]
